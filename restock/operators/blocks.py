@@ -38,11 +38,12 @@ def tiled(
 ) -> DataFrame:
     """Apply ``fn(left_block, right_block)`` to every tile of the two sides."""
     seq = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    lblock = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
-    lhs = left.withColumn("_lb", lblock).withColumn("_rb", seq.cast("int"))
-    rhs = right.withColumn("_rb", F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")).withColumn(
-        "_lb", seq.cast("int")
-    )
+    block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
+    # Fresh column ids on each side: both sides are often the same DataFrame.
+    left = left.select(*[F.col(c).alias(c) for c in left.columns])
+    right = right.select(*[F.col(c).alias(c) for c in right.columns])
+    lhs = left.withColumn("_lb", block).withColumn("_rb", seq)
+    rhs = right.withColumn("_rb", block).withColumn("_lb", seq)
 
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:

@@ -26,18 +26,24 @@ NEVER_BOUGHT_RECENCY = 999
 def order_struct(df: DataFrame, lead: list[str] | None = None, skip: tuple[str, ...] = ()) -> F.Column:
     """The history order restricted to the columns ``df`` has, optionally led by ``lead``."""
     cols = [c for c in (lead or []) + ORD_COLUMNS if c in df.columns and c not in skip]
-    extra = [c for c in ("dias_entre_compras", "dia_semana") if c in df.columns and c not in cols]
     seen, ordered = set(), []
-    for c in cols + extra:
+    for c in cols:
         if c not in seen:
             seen.add(c)
             ordered.append(c)
-    return F.struct(*[F.col(c) for c in ordered])
+    parts = [F.col(c) for c in ordered]
+    if "dias_entre_compras" in df.columns:
+        # Copies of one line share every ORD value; of such copies the earlier one
+        # carries the gap and the later ones 0, so a larger gap comes first.
+        parts.append(F.negative(F.col("dias_entre_compras")).alias("gap_desc"))
+    return F.struct(*parts)
 
 
 def pair_stats(slim: DataFrame, max_micros: int | None) -> DataFrame:
     """Own statistics of each (customer, product) pair of the history."""
-    last_first = Window.partitionBy(*PAIR).orderBy(*[F.col(c).desc_nulls_last() for c in ORD_COLUMNS if c in slim.columns])
+    last_first = Window.partitionBy(*PAIR).orderBy(
+        *[F.col(c).desc_nulls_last() for c in ORD_COLUMNS if c in slim.columns], F.col("dias_entre_compras").asc()
+    )
     order = order_struct(slim, skip=("cliente_id", "producto_id"))
     ranked = slim.withColumn("_desde_final", F.row_number().over(last_first))
     last = F.max_by(F.struct("fecha_venta", "nombre_producto", "marca", "linea_producto"), order)

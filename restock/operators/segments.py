@@ -107,8 +107,8 @@ def silhouette(
     )
     per_point = sums.groupBy("cliente_id", "segmento").agg(
         F.max(F.when(F.col("otro") == F.col("segmento"), F.col("n"))).alias("n_propio"),
-        F.max(F.when(F.col("otro") == F.col("segmento"), F.col("suma") / F.col("n"))).alias("a"),
-        F.min(F.when(F.col("otro") != F.col("segmento"), F.col("suma") / F.col("n"))).alias("b"),
+        F.max(F.when(F.col("otro") == F.col("segmento"), F.try_divide(F.col("suma"), F.col("n")))).alias("a"),
+        F.min(F.when(F.col("otro") != F.col("segmento"), F.try_divide(F.col("suma"), F.col("n")))).alias("b"),
     )
     value = (
         F.when(F.coalesce(F.col("n_propio"), F.lit(0)) == 0, F.lit(0.0))

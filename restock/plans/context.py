@@ -99,3 +99,45 @@ class SalesData:
     @cached_property
     def pair_totals(self) -> DataFrame:
         return cand.pair_totals(self.slim)
+
+    # --- segmentation and neighbour model -------------------------------------
+
+    def tuning_sample(self, minimum: int = 0, fraction: float = 0.30) -> DataFrame:
+        """Reproducible sample of profiled customers used to tune parameters."""
+        from restock.operators.sampling import param_sample
+
+        return param_sample(self.profile, fraction, minimum)
+
+    @cached_property
+    def segment_choice(self) -> tuple[int, float]:
+        """(k, silhouette) of the best k-means segmentation of the tuning sample."""
+        from restock.operators.segments import choose_k
+
+        sample = self.scaled.join(self.tuning_sample(0), "cliente_id", "left_semi")
+        return choose_k(self.spark, sample)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        """k-means segment of every profiled customer."""
+        from restock.operators.segments import kmeans_segments
+
+        return kmeans_segments(self.scaled, self.segment_choice[0]).cache()
+
+    def vectors(self, segments: DataFrame | None = None) -> DataFrame:
+        """Neighbour-model vector parts of every customer (segment 0 when None)."""
+        from restock.operators.neighbors import neighbor_vectors
+
+        return neighbor_vectors(self.scaled, segments)
+
+    def distance_curve(self, segments: DataFrame | None = None) -> DataFrame:
+        from restock.operators.neighbors import distance_curve
+
+        sample = self.vectors(segments).join(self.tuning_sample(100), "cliente_id", "left_semi")
+        return distance_curve(self.spark, sample)
+
+    @cached_property
+    def neighbor_k(self) -> int:
+        """Neighbour count at the elbow of the distance curve of the k-means segmentation."""
+        from restock.operators.neighbors import knn_elbow
+
+        return knn_elbow(self.distance_curve(self.segments))
