@@ -151,7 +151,7 @@ def frequent_itemsets(freq_baskets: DataFrame, pairs: DataFrame, min_support: fl
 
 
 def association_rules(itemsets: DataFrame, params: RuleParams, n: int) -> DataFrame:
-    """Both directions of every frequent pair, kept by confidence and lift, ranked by confidence."""
+    """Both directions of every frequent pair, kept by confidence and lift."""
     singles = itemsets.where(F.col("item_b").isNull()).select(
         F.col("item_a").alias("producto_id"), F.col("clientes").alias("c_item")
     )
@@ -170,9 +170,12 @@ def association_rules(itemsets: DataFrame, params: RuleParams, n: int) -> DataFr
         .withColumn("lift", F.col("confidence") / (F.col("c_cons") / F.lit(float(n))))
         .where((F.col("confidence") >= F.lit(params.min_confidence)) & (F.col("lift") >= F.lit(params.min_lift)))
     )
-    return rules.select("antecedente", "consecuente", "support", "confidence", "lift").orderBy(
-        F.col("confidence").desc(), "antecedente", "consecuente"
-    )
+    return rules.select("antecedente", "consecuente", "support", "confidence", "lift")
+
+
+def ranked_rules(rules: DataFrame) -> DataFrame:
+    """Rules in their stored order: confidence descending, then antecedent, consequent."""
+    return rules.orderBy(F.col("confidence").desc(), "antecedente", "consecuente")
 
 
 @dataclass
