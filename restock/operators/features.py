@@ -19,6 +19,11 @@ from restock.schema import HISTORY_COLUMNS, ORD_COLUMNS, SLIM_COLUMNS, ord_cols
 
 PAIR = ["cliente_id", "producto_id"]
 
+# Position of a line within its (customer, product) in ORD. Copies of one line tie
+# on every ORD column but get different gaps and moving means; the position says
+# which copy came later. Internal: not part of any published result.
+POSITION = "_pos"
+
 
 def _pair_window():
     return Window.partitionBy(*PAIR).orderBy(*ord_cols())
@@ -60,6 +65,7 @@ def line_features(clean: DataFrame, max_micros: int | None = None) -> DataFrame:
         ),
         weekday_monday0(F.col("fecha_venta")).alias("dia_semana"),
         F.month("fecha_venta").cast("int").alias("mes"),
+        F.row_number().over(w).alias(POSITION),
     )
 
 
@@ -78,7 +84,7 @@ def derived_features(clean: DataFrame, max_micros: int | None = None) -> DataFra
     lines = line_features(clean, max_micros)
     totals = customer_totals(lines)
     return lines.join(totals, "cliente_id", "left").select(
-        *lines.columns,
+        *[c for c in lines.columns if c != POSITION],
         "num_productos_distintos",
         "importe_total_cliente",
         "frecuencia_promedio_cliente",

@@ -61,7 +61,7 @@ class SalesData:
     def derived(self) -> DataFrame:
         lines = self.lines
         return lines.join(self.totals, "cliente_id", "left").select(
-            *lines.columns,
+            *[c for c in lines.columns if c != feat.POSITION],
             "num_productos_distintos",
             "importe_total_cliente",
             "frecuencia_promedio_cliente",
@@ -141,3 +141,40 @@ class SalesData:
         from restock.operators.neighbors import knn_elbow
 
         return knn_elbow(self.distance_curve(self.segments))
+
+    # --- quantity model ----------------------------------------------------------
+
+    @cached_property
+    def fixed_segments(self) -> DataFrame:
+        """Stand-in segmentation: nearest of the scaled profiles of the four smallest ids."""
+        from restock.operators import segments as seg
+
+        return seg.assign_to_centres(self.scaled, seg.first_customers_as_centres(self.scaled, 4))
+
+    def training_set(self, segments: DataFrame | None) -> DataFrame:
+        from restock.operators.quantity import rf_training_set
+
+        return rf_training_set(self.lines, self.totals, segments)
+
+    @cached_property
+    def training(self) -> DataFrame:
+        """Forest training rows with the stand-in segmentation, cached for the fits."""
+        return self.training_set(self.fixed_segments).cache()
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        from restock.operators.quantity import ordinal_dictionary
+
+        return ordinal_dictionary(self.training).cache()
+
+    @cached_property
+    def search(self) -> DataFrame:
+        from restock.operators.quantity import rf_search
+
+        return rf_search(self.spark, self.training, self.dictionary).cache()
+
+    @cached_property
+    def forest(self):
+        from restock.operators.quantity import chosen_params, fit_forest
+
+        return fit_forest(self.training, self.dictionary, chosen_params(self.search))

@@ -51,7 +51,8 @@ lines AS (
                 - epoch_us(max(fecha_venta) OVER (PARTITION BY cliente_id, producto_id))) / 86400000000.0) AS INTEGER)
       AS dias_desde_ultima_compra,
     CAST(isodow(fecha_venta) - 1 AS INTEGER) AS dia_semana,
-    CAST(month(fecha_venta) AS INTEGER) AS mes
+    CAST(month(fecha_venta) AS INTEGER) AS mes,
+    row_number() OVER w AS pos
   FROM clean
   WINDOW w AS (PARTITION BY cliente_id, producto_id ORDER BY """
     + ORD_SQL
@@ -74,7 +75,7 @@ DERIVED_CTE = (
     + TOTALS_CTE
     + """,
 derived AS (
-  SELECT l.*, t.num_productos_distintos, t.importe_total_cliente, t.frecuencia_promedio_cliente,
+  SELECT l.* EXCLUDE (pos), t.num_productos_distintos, t.importe_total_cliente, t.frecuencia_promedio_cliente,
          t.cantidad_productos_comprados
   FROM lines l JOIN totals t USING (cliente_id)
 )"""
