@@ -76,3 +76,18 @@ def history_with_segment(derived: DataFrame, segments: DataFrame) -> DataFrame:
 def constant_segments(profile: DataFrame, segment: int = 0) -> DataFrame:
     """A single segment for every profiled customer."""
     return profile.select("cliente_id", F.lit(segment).cast("int").alias("segmento"))
+
+
+def refresh_profiles(stored: DataFrame, history: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Stored profiles with every customer touched by ``new_lines`` recomputed.
+
+    ``history`` is the clean history including the new lines. Only the touched
+    customers' lines are re-enriched (gaps and order over their full history);
+    untouched rows are kept as stored and new customers are added.
+    """
+    from restock.operators.features import line_features
+
+    touched = new_lines.select("cliente_id").distinct()
+    lines = line_features(history.join(touched, "cliente_id", "left_semi"), 0)
+    fresh = customer_profile(lines)
+    return stored.join(touched, "cliente_id", "left_anti").unionByName(fresh.select(*stored.columns))

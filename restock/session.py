@@ -66,3 +66,23 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's tables."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
