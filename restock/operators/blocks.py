@@ -19,6 +19,15 @@ from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 4096
 
+_PANDAS_DTYPES = {"long": "int64", "integer": "int32", "double": "float64", "string": "object", "boolean": "bool"}
+
+
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """A zero-row frame whose column types match ``schema`` for the Arrow transfer."""
+    return pd.DataFrame(
+        {f.name: pd.Series([], dtype=_PANDAS_DTYPES.get(f.dataType.typeName(), "object")) for f in schema.fields}
+    )
+
 
 def block_count(spark: SparkSession, n: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
     """Blocks per side: rows per block at most ``block_rows``, and at least enough
@@ -47,7 +56,7 @@ def tiled(
 
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+            return empty_frame(schema)
         return fn(lpdf, rpdf)
 
     return lhs.groupBy("_lb", "_rb").cogroup(rhs.groupBy("_lb", "_rb")).applyInPandas(run, schema)

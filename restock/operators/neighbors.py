@@ -14,6 +14,8 @@ large customer counts :func:`knn_neighbors_approx` bounds the work per customer.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -191,3 +193,93 @@ def elbow_k(curve_rows: list[tuple[int, float]]) -> int:
 def knn_elbow(curve: DataFrame) -> int:
     """The elbow of a distance curve (at most a dozen rows, read on the driver)."""
     return elbow_k([(r["k"], r["distancia_media"]) for r in curve.collect()])
+
+
+# --- approximate search ------------------------------------------------------
+
+APPROX_TABLES = 8
+APPROX_GROUP_ROWS = 512
+
+
+def _category_weight(col: str, value: F.Column, salt: int) -> F.Column:
+    """Pseudo-random weight in [-1, 1) of one attribute value for one hyperplane."""
+    h = F.xxhash64(F.lit(col), value, F.lit(salt))
+    return F.pmod(h, F.lit(1 << 20)).cast("double") / F.lit(float(1 << 19)) - F.lit(1.0)
+
+
+def _signature(table: int, bits: int, weights: np.ndarray) -> F.Column:
+    """Sign bits of ``bits`` random hyperplanes through the (implicit one-hot) vector."""
+    sig = F.lit(0).cast("bigint")
+    for j in range(bits):
+        proj = None
+        for i, x in enumerate(NUM):
+            term = F.col(x) * F.lit(float(weights[table, j, i]))
+            proj = term if proj is None else proj + term
+        for c in CAT:
+            proj = proj + _category_weight(c, F.col(c), table * 1000 + j)
+        sig = sig + F.when(proj > 0, F.lit(1 << j)).otherwise(F.lit(0)).cast("bigint")
+    return sig
+
+
+def _group_top_k(keep: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = pdf["cliente_id"].to_numpy(dtype=np.int64)
+        li, ri, d = top_k_rows(cosine_distances(pdf, pdf), ids, ids, keep)
+        seg = dict(zip(ids.tolist(), pdf["segmento"].astype("int64").tolist()))
+        return pd.DataFrame(
+            {
+                "cliente_id": li,
+                "segmento": np.array([seg[v] for v in li.tolist()], dtype=np.int32),
+                "vecino_id": ri,
+                "distancia": d.astype(np.float64),
+            }
+        )
+
+    return fn
+
+
+def knn_neighbors_approx(
+    spark: SparkSession,
+    vectors: DataFrame,
+    k: int,
+    *,
+    tables: int = APPROX_TABLES,
+    group_rows: int = APPROX_GROUP_ROWS,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate k-1 nearest others per customer, with exact reported distances.
+
+    Candidates are the customers sharing a hash bucket in any of ``tables``
+    random-hyperplane signatures, plus one random grouping of about
+    ``group_rows`` customers that guarantees enough candidates. Buckets larger
+    than ``group_rows`` are split by a hash of the id, so every group is bounded
+    and the work per customer is O(tables x group_rows), linear in customers.
+    """
+    keep = max(k - 1, 0)
+    n = vectors.count()
+    bits = max(1, math.ceil(math.log2(max(n / group_rows, 1.0))) + 1)
+    weights = np.random.default_rng(seed).standard_normal((tables, bits, len(NUM)))
+    random_groups = max(1, math.ceil(n / group_rows))
+    keyed = vectors.select(
+        "*",
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(t).alias("t"), _signature(t, bits, weights).alias("b")) for t in range(tables)],
+                F.struct(F.lit(-1).alias("t"), F.pmod(F.xxhash64("cliente_id", F.lit(seed)), F.lit(random_groups)).alias("b")),
+            )
+        ).alias("_g"),
+    ).select("*", F.col("_g.t").alias("_t"), F.col("_g.b").alias("_b")).drop("_g")
+    sizes = {(r["_t"], r["_b"]): r["count"] for r in keyed.groupBy("_t", "_b").count().collect()}
+    split = F.create_map(
+        *[x for (t, b), c in sizes.items() for x in (F.lit(f"{t}:{b}"), F.lit(max(1, math.ceil(c / group_rows))))]
+    )
+    parts = split[F.concat_ws(":", F.col("_t").cast("string"), F.col("_b").cast("string"))]
+    grouped = keyed.withColumn("_s", F.pmod(F.xxhash64("cliente_id", F.lit(seed + 1)), parts))
+    local = grouped.groupBy("_t", "_b", "_s").applyInPandas(_group_top_k(keep), PAIR_SCHEMA)
+    best = local.groupBy("cliente_id", "segmento", "vecino_id").agg(F.min("distancia").alias("distancia"))
+    w = Window.partitionBy("cliente_id").orderBy("distancia", "vecino_id")
+    return (
+        best.withColumn("rango", F.row_number().over(w).cast("int"))
+        .where(F.col("rango") <= keep)
+        .select(*OUTPUT_COLUMNS)
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions import first_non_null_by
+from restock.operators.features import POSITION, line_features
 from restock.schema import ORD_COLUMNS, PROFILE_CATEGORICAL, PROFILE_NUMERIC
 
 
@@ -16,18 +17,31 @@ def customer_profile(lines: DataFrame) -> DataFrame:
     the positive purchase gaps (0 when none), distinct products, distinct calendar
     months. Categorical attributes: first non-null value in ORD.
 
-    The aggregation has a single distinct count, so Spark pre-aggregates per
-    (customer, product) on the map side; months are counted with a 12-bit mask.
+    Two explicit aggregation levels: per (customer, product) on the partitioning the
+    line windows already produced (no shuffle), then per customer on one small row
+    per pair. ORD is (customer, product, ...), so the first non-null value of a
+    customer is the first non-null value of its smallest product that has one, and
+    within a product the line position decides; months are a 12-bit mask.
     """
-    order = F.struct(*[F.col(c) for c in ORD_COLUMNS[1:]])
     gap = F.col("dias_entre_compras")
-    return lines.groupBy("cliente_id").agg(
-        F.avg("cantidad_vendida").alias("cantidad_media"),
-        F.avg("promedio_historico").alias("promedio_historico_medio"),
-        F.coalesce(F.avg(F.when(gap > 0, gap.cast("double"))), F.lit(0.0)).alias("frecuencia_compra"),
-        F.count_distinct("producto_id").alias("productos_distintos"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, mes)"))).cast("bigint").alias("meses_distintos"),
-        *[first_non_null_by(c, order).alias(c) for c in PROFILE_CATEGORICAL],
+    pos = F.col(POSITION) if POSITION in lines.columns else F.struct(*[F.col(c) for c in ORD_COLUMNS[2:]])
+    pairs = lines.groupBy("cliente_id", "producto_id").agg(
+        F.sum("cantidad_vendida").alias("s_q"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("promedio_historico").alias("s_ph"),
+        F.sum(F.when(gap > 0, gap.cast("double"))).alias("s_gap"),
+        F.count_if(gap > 0).alias("n_gap"),
+        F.bit_or(F.expr("shiftleft(1, mes)")).alias("meses"),
+        *[first_non_null_by(c, pos).alias(c) for c in PROFILE_CATEGORICAL],
+    )
+    n = F.sum("n")
+    return pairs.groupBy("cliente_id").agg(
+        (F.sum("s_q") / n).alias("cantidad_media"),
+        (F.sum("s_ph") / n).alias("promedio_historico_medio"),
+        F.coalesce(F.try_divide(F.sum("s_gap"), F.sum("n_gap")), F.lit(0.0)).alias("frecuencia_compra"),
+        F.count(F.lit(1)).alias("productos_distintos"),
+        F.bit_count(F.bit_or("meses")).cast("bigint").alias("meses_distintos"),
+        *[first_non_null_by(c, F.col("producto_id")).alias(c) for c in PROFILE_CATEGORICAL],
     )
 
 
@@ -85,8 +99,6 @@ def refresh_profiles(stored: DataFrame, history: DataFrame, new_lines: DataFrame
     customers' lines are re-enriched (gaps and order over their full history);
     untouched rows are kept as stored and new customers are added.
     """
-    from restock.operators.features import line_features
-
     touched = new_lines.select("cliente_id").distinct()
     lines = line_features(history.join(touched, "cliente_id", "left_semi"), 0)
     fresh = customer_profile(lines)

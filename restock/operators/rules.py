@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restock.functions.columns import round_half_even_py
+from restock.operators.blocks import empty_frame
 
 # Bounds of the automatic rule thresholds.
 SUPPORT_BOUNDS = (0.02, 0.20)
@@ -105,7 +106,7 @@ def frequent_baskets(basket_rows: DataFrame, supports: DataFrame, min_support: f
 def _cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
     items = np.array(sorted(pdf["producto_id"].unique()), dtype=object)
     if len(items) < 2:
-        return pd.DataFrame({"item_a": [], "item_b": [], "clientes": pd.Series([], dtype="int64")})
+        return empty_frame(PAIR_SCHEMA)
     item_idx = pd.Index(items).get_indexer(pdf["producto_id"])
     cust_idx, _ = pd.factorize(pdf["cliente_id"])
     n_cust = int(cust_idx.max()) + 1

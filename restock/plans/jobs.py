@@ -33,7 +33,7 @@ from restock.operators.profile import segmented_profile
 from restock.operators.segments import fit_kmeans, kmeans_labels
 from restock.plans.context import SalesData
 from restock.plans.rules import mined
-from restock.session import new_work_dir
+from restock.session import new_work_dir, shared_dir
 from restock.sources import customers as cust
 
 ARTIFACT_TABLES = ["historial", "perfil_segmentado", "vectores", "reglas", "diccionario", "parametros"]
@@ -67,7 +67,12 @@ def train_model(
     registers nothing, when no frequent item set exists.
     """
     stats_row = clean_stats(history).first().asDict()
+    shared_dir(spark)
     data = SalesData(spark, "", history=history)
+    # The enriched lines feed the profile, the training rows, the totals and the
+    # stored history: write them once to the shared checkpoint folder, which also
+    # cuts the lineage every later stage would otherwise recompute after a loss.
+    data.__dict__["lines"] = data.lines.checkpoint(eager=True)
     rules = mined(data)
     if rules.itemsets.isEmpty():
         raise RuntimeError("no frequent item set exists: the training job stops without registering a version")
@@ -124,6 +129,7 @@ class Artifacts:
     kmeans: KMeansModel
     k_neighbors: int
     month: int | None
+    max_micros: int | None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Artifacts":
@@ -139,6 +145,7 @@ class Artifacts:
             kmeans=load_model(path, "kmeans", KMeansModel),
             k_neighbors=int(p["k_vecinos"]),
             month=reference_month(p["fecha_max_us"]),
+            max_micros=p["fecha_max_us"],
         )
 
 
@@ -165,8 +172,7 @@ def recommend(
     involved = wanted.unionByName(neighbours.select(F.col("vecino_id").alias("cliente_id"))).distinct()
     own_slim = slim.join(wanted, "cliente_id", "left_semi")
     totals = cand.pair_totals(slim.join(involved, "cliente_id", "left_semi"))
-    max_micros = max_sale_micros(slim)
-    pairs = cand.pair_stats(own_slim, max_micros)
+    pairs = cand.pair_stats(own_slim, art.max_micros)
     products = cand.product_stats(slim)
     base = cand.customer_base(own_slim)
     segments = art.profile.select("cliente_id", "segmento")
