@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from restock.session import ship_package
+
 DEFAULT_BLOCK_ROWS = 4096
 
 _PANDAS_DTYPES = {"long": "int64", "integer": "int32", "double": "float64", "string": "object", "boolean": "bool"}
@@ -30,11 +32,14 @@ def empty_frame(schema: T.StructType) -> pd.DataFrame:
 
 
 def block_count(spark: SparkSession, n: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    """Blocks per side: rows per block at most ``block_rows``, and at least enough
-    tiles to occupy the cluster's cores."""
-    by_size = math.ceil(max(n, 1) / block_rows)
+    """Blocks per side: at most ``block_rows`` rows per block. Inputs larger than one
+    block also get enough tiles to occupy the cluster's cores; an input within one
+    block (a bounded size) is a single tile, which avoids the fan-out overhead."""
+    if n <= block_rows:
+        return 1
+    by_size = math.ceil(n / block_rows)
     by_cores = math.ceil(math.sqrt(max(spark.sparkContext.defaultParallelism, 1)))
-    return max(1, min(max(by_size, by_cores), max(n, 1)))
+    return max(by_size, by_cores)
 
 
 def tiled(
@@ -46,6 +51,7 @@ def tiled(
     schema: T.StructType,
 ) -> DataFrame:
     """Apply ``fn(left_block, right_block)`` to every tile of the two sides."""
+    ship_package(left.sparkSession)
     seq = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
     # Fresh column ids on each side: both sides are often the same DataFrame.

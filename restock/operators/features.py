@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions import floor_days, weekday_monday0
-from restock.schema import HISTORY_COLUMNS, ORD_COLUMNS, SLIM_COLUMNS, ord_cols
+from restock.schema import HISTORY_COLUMNS, SLIM_COLUMNS, ord_cols
 
 PAIR = ["cliente_id", "producto_id"]
 
@@ -109,13 +109,3 @@ def reference_month(max_micros: int | None) -> int | None:
         return None
     return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=max_micros)).month
 
-
-__all__ = [
-    "ORD_COLUMNS",
-    "customer_totals",
-    "derived_features",
-    "history_slim",
-    "line_features",
-    "max_sale_micros",
-    "reference_date",
-]

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from restock.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, tiled
 from restock.schema import PROFILE_CATEGORICAL, PROFILE_NUMERIC
+from restock.session import ship_package
 
 NUM = [f"x{i}" for i in range(len(PROFILE_NUMERIC))]
 CAT = [f"c{i}" for i in range(len(PROFILE_CATEGORICAL) + 1)]
@@ -255,6 +256,7 @@ def knn_neighbors_approx(
     than ``group_rows`` are split by a hash of the id, so every group is bounded
     and the work per customer is O(tables x group_rows), linear in customers.
     """
+    ship_package(spark)
     keep = max(k - 1, 0)
     n = vectors.count()
     bits = max(1, math.ceil(math.log2(max(n / group_rows, 1.0))) + 1)

@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restock.functions.columns import round_half_even_py
 from restock.operators.blocks import empty_frame
+from restock.session import ship_package
 
 # Bounds of the automatic rule thresholds.
 SUPPORT_BOUNDS = (0.02, 0.20)
@@ -121,6 +123,7 @@ def _cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def item_pairs(spark: SparkSession, freq_baskets: DataFrame, n_customers: int | None = None, n_items: int | None = None) -> DataFrame:
     """Customers holding both products, per unordered pair (item_a < item_b by code point)."""
+    ship_package(spark)
     if n_customers is None:
         n_customers = count_customers(freq_baskets)
     if n_items is None:
@@ -196,11 +199,12 @@ class MinedRules:
 
 def mine_rules(spark: SparkSession, clean: DataFrame, **overrides: float | None) -> MinedRules:
     """Baskets -> supports -> thresholds -> trimmed baskets -> itemsets -> rules."""
-    b = baskets(clean)
+    # Baskets are read by five steps (counts, supports, trimming, pairs, itemsets).
+    b = baskets(clean).persist(StorageLevel.MEMORY_AND_DISK)
     n = count_customers(b)
     sup = item_support(b, n)
     params = rule_params(sup, **overrides)
-    fb = frequent_baskets(b, sup, params.min_support, n)
+    fb = frequent_baskets(b, sup, params.min_support, n).persist(StorageLevel.MEMORY_AND_DISK)
     n_freq = count_customers(fb)
     pairs = item_pairs(spark, fb, n_freq)
     sets = frequent_itemsets(fb, pairs, params.min_support, max(n_freq, 1))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -147,22 +150,32 @@ def kmeans_labels(model, points: DataFrame) -> DataFrame:
     return labelled.select("cliente_id", mapping[F.col("p")].cast("int").alias("segmento"))
 
 
-def choose_k(spark: SparkSession, sample_points: DataFrame, k_range=K_RANGE, seed: int = SEED) -> tuple[int, float]:
-    """The k in ``k_range`` whose k-means labels have the highest silhouette (smaller k on ties)."""
-    sample_points = sample_points.select("cliente_id", *PROFILE_NUMERIC).cache()
+def choose_k(spark: SparkSession, sample_points: DataFrame, k_range=K_RANGE, seed: int = SEED, parallelism: int = 4) -> tuple[int, float]:
+    """The k in ``k_range`` whose k-means labels have the highest silhouette (smaller k on ties).
+
+    The candidate fits are independent, so they run as concurrent Spark jobs.
+    """
+    sample_points = sample_points.select("cliente_id", *PROFILE_NUMERIC).persist(StorageLevel.MEMORY_AND_DISK)
     m = sample_points.count()
-    best_k, best_s = None, None
-    for k in k_range:
-        if k > m:
-            break
+    ks = [k for k in k_range if k <= m]
+
+    def score(k: int):
         model = fit_kmeans(sample_points, k, seed)
-        labels = kmeans_labels(model, sample_points)
+        labels = kmeans_labels(model, sample_points).persist(StorageLevel.MEMORY_AND_DISK)
         if labels.select("segmento").distinct().count() < 2:
-            continue
+            return k, None
         row = silhouette(spark, sample_points.join(labels, "cliente_id"), n=m).first()
-        if best_s is None or row["silhouette"] > best_s:
-            best_k, best_s = k, row["silhouette"]
+        labels.unpersist()
+        return k, row["silhouette"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = dict(pool.map(score, ks))
     sample_points.unpersist()
+    best_k, best_s = None, None
+    for k in ks:
+        s = scores.get(k)
+        if s is not None and (best_s is None or s > best_s):
+            best_k, best_s = k, s
     if best_k is None:
         raise ValueError("no segmentation with at least two segments exists for these customers")
     return best_k, best_s

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import candidates as cand
@@ -74,7 +75,9 @@ class SalesData:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return prof.customer_profile(self.lines)
+        """One row per customer; kept (memory, then disk) because scaling statistics,
+        counts and the final plans all read it."""
+        return prof.customer_profile(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def scaling(self):

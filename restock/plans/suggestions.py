@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from restock.operators import candidates as cand
 from restock.operators import neighbors as nb
 from restock.operators import ranking as rk
-from restock.operators.rules import mine_rules
 from restock.plans.context import SalesData
 from restock.plans.history import LINES_CTE, ORD_DESC_SQL, ORD_SQL, PROFILE_CTE, SCALED_CTE, SLIM_SELECT
 from restock.plans.similarity import knn_neighbors_cte
