@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -254,9 +255,19 @@ def chosen_params(search: DataFrame) -> ForestParams:
     )
 
 
+def sized_for_forest(data: DataFrame) -> DataFrame:
+    """The rows of a single fit, kept in memory, in at least one partition per core
+    (the fit is compute-bound) and at most ``ROWS_PER_PARTITION`` rows per partition."""
+    n = data.count()
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    return data.repartition(max(cores, math.ceil(n / ROWS_PER_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_forest(training: DataFrame, dictionary: DataFrame, params: ForestParams, features: list[str] = RF_FEATURES):
-    data = assemble(encode(with_label(training), dictionary), features)
-    return params.estimator().setFeaturesCol("features").fit(data)
+    data = sized_for_forest(assemble(encode(with_label(training), dictionary), features).select("features", "label"))
+    model = params.estimator().setFeaturesCol("features").fit(data)
+    data.unpersist()
+    return model
 
 
 def predict(model: RandomForestRegressionModel, rows: DataFrame, dictionary: DataFrame, features: list[str] = RF_FEATURES) -> DataFrame:

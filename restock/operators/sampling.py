@@ -2,7 +2,7 @@
 
 The sample is "the s ids with the smallest MD5 of their decimal text, ties by id".
 A global sort would funnel all ids through ordered ranges; instead the ids are
-counted per hash prefix (a bounded histogram of at most 16**p buckets), the
+counted per hash prefix (a bounded histogram of at most 16**4 buckets), the
 bucket holding the s-th id is found on the driver, and only that bucket is
 ranked exactly. MD5 is uniform, so every bucket is small.
 """
@@ -21,8 +21,10 @@ def sample_size(n: int, fraction: float, minimum: int = 0) -> int:
 
 
 def _prefix_len(n: int) -> int:
-    # Aim for roughly a thousand ids per bucket, between 16 and 16**6 buckets.
-    return max(1, min(6, math.ceil(math.log(max(n, 1) / 1000.0 + 1.0, 16))))
+    """Hex digits of the bucket prefix: at most 16**4 buckets (the histogram the
+    driver reads), and about a million ids or fewer per bucket up to 6.5e10 ids
+    (the one bucket ranked exactly in a single task)."""
+    return max(1, min(4, math.ceil(math.log(max(n, 1) / 1_000_000.0 + 1.0, 16))))
 
 
 def smallest_by_hash(keys: DataFrame, key: str, count: int, n: int | None = None) -> DataFrame:

@@ -135,9 +135,14 @@ def _assembled(points: DataFrame) -> DataFrame:
     )
 
 
+# Lloyd iterations stop when no centre moves more than this: assignments are then
+# a fixed point up to points within this distance of a boundary.
+KMEANS_TOL = 1e-6
+
+
 def fit_kmeans(points: DataFrame, k: int, seed: int = SEED, max_iter: int = 300):
     """k-means with the k-means|| start (the distributed k-means++), run to convergence."""
-    return KMeans(k=k, seed=seed, initMode="k-means||", maxIter=max_iter, tol=1e-9, featuresCol="features").fit(
+    return KMeans(k=k, seed=seed, initMode="k-means||", maxIter=max_iter, tol=KMEANS_TOL, featuresCol="features").fit(
         _assembled(points)
     )
 

@@ -13,7 +13,7 @@ from restock.operators import cleaning
 from restock.operators import features as feat
 from restock.plans.context import SalesData
 
-# --- reference SQL -----------------------------------------------------------
+# --- the same results stated as DuckDB SQL ------------------------------------
 
 ORD_SQL = (
     "cliente_id, producto_id, fecha_venta, nombre_producto NULLS FIRST, cantidad_vendida, "

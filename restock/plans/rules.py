@@ -22,7 +22,7 @@ from restock.plans.suggestions import (
 )
 from restock.sources import customers as cust
 
-# --- reference SQL -----------------------------------------------------------
+# --- the same results stated as DuckDB SQL ------------------------------------
 
 RULES_CTE = """
 baskets AS (SELECT DISTINCT cliente_id, producto_id FROM clean),

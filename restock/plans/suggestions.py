@@ -16,7 +16,7 @@ from restock.plans.context import SalesData
 from restock.plans.history import LINES_CTE, ORD_DESC_SQL, ORD_SQL, PROFILE_CTE, SCALED_CTE, SLIM_SELECT
 from restock.plans.similarity import knn_neighbors_cte
 
-# --- reference SQL -----------------------------------------------------------
+# --- the same results stated as DuckDB SQL ------------------------------------
 
 SLIM_CTE = LINES_CTE + ",\nslim AS (SELECT " + SLIM_SELECT + " FROM lines)"
 
