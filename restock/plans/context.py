@@ -27,6 +27,8 @@ class SalesData:
         self.spark = spark
         self.data_dir = data_dir
         self._history = history
+        self._lines: DataFrame | None = None
+        self._segments: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -50,9 +52,16 @@ class SalesData:
     def month(self) -> int | None:
         return feat.reference_month(self.max_micros)
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
-        return feat.line_features(self.clean, self.max_micros)
+        if self._lines is None:
+            self._lines = feat.line_features(self.clean, self.max_micros)
+        return self._lines
+
+    @lines.setter
+    def lines(self, value: DataFrame) -> None:
+        """Replace the enriched lines, e.g. by a checkpointed copy of them."""
+        self._lines = value
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -119,12 +128,19 @@ class SalesData:
         sample = self.scaled.join(self.tuning_sample(0), "cliente_id", "left_semi")
         return choose_k(self.spark, sample)
 
-    @cached_property
+    @property
     def segments(self) -> DataFrame:
         """k-means segment of every profiled customer."""
-        from restock.operators.segments import kmeans_segments
+        if self._segments is None:
+            from restock.operators.segments import kmeans_segments
+
+            self._segments = kmeans_segments(self.scaled, self.segment_choice[0]).cache()
+        return self._segments
 
-        return kmeans_segments(self.scaled, self.segment_choice[0]).cache()
+    @segments.setter
+    def segments(self, value: DataFrame) -> None:
+        """Use these segments (e.g. labels of a model fitted elsewhere) from now on."""
+        self._segments = value
 
     def vectors(self, segments: DataFrame | None = None) -> DataFrame:
         """Neighbour-model vector parts of every customer (segment 0 when None)."""

@@ -72,14 +72,14 @@ def train_model(
     # The enriched lines feed the profile, the training rows, the totals and the
     # stored history: write them once to the shared checkpoint folder, which also
     # cuts the lineage every later stage would otherwise recompute after a loss.
-    data.__dict__["lines"] = data.lines.checkpoint(eager=True)
+    data.lines = data.lines.checkpoint(eager=True)
     rules = mined(data)
     if rules.itemsets.isEmpty():
         raise RuntimeError("no frequent item set exists: the training job stops without registering a version")
     k_segments, silhouette = data.segment_choice
     kmeans = fit_kmeans(data.scaled, k_segments)
     segments = kmeans_labels(kmeans, data.scaled).cache()
-    data.__dict__["segments"] = segments  # the neighbour count is chosen on these segments
+    data.segments = segments  # the neighbour count is chosen on these segments
     k_neighbors = data.neighbor_k
     training = data.training_set(segments).cache()
     dictionary = qm.ordinal_dictionary(training).cache()
