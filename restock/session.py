@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -94,31 +96,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``restock`` importable by the Python workers of this session.
 
-    The operators that run NumPy code on executors (``applyInPandas``) need the
-    package there. When the workers cannot already import it, the package is
-    zipped once per application into the shared folder and added with
-    ``addPyFile``, Spark's own way of distributing Python code.
+    The operators that run NumPy code on executors need the package there. It is
+    zipped once per application in a temporary folder of the driver and added with
+    ``addPyFile``, which sends it to every executor whatever file system the
+    cluster shares.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import importlib.util
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    if spark.sparkContext.master.startswith("local") and importlib.util.find_spec("restock") is not None:
-        # Local workers inherit the driver's environment; check it can import the package.
-        env_paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
-        if parent in env_paths or os.path.abspath(os.getcwd()) == parent:
-            _SHIPPED.add(app)
-            return
-    target = new_work_dir(spark, "pyfiles")
-    if "://" in target and not target.startswith("file:"):
-        raise RuntimeError("install restock on the executors or pass it with --py-files")
-    target = target.replace("file:", "", 1)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "restock.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="restock-py-"), "restock.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:

@@ -29,6 +29,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     from restock.session import REQUIRED_CONF
@@ -42,11 +43,11 @@ def spark():
     )
     for k, v in REQUIRED_CONF.items():
         builder = builder.config(k, v)
+    # Tests run where no cluster names a shared folder: use a fresh scratch one.
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="restock-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run where the cluster names no shared folder: use a fresh scratch one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="restock-ckpt-"))
     yield session
 
 
