@@ -52,7 +52,7 @@ def derive(responses: DataFrame) -> DataFrame:
     def filled(name: str) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
-    title = F.trim(F.regexp_replace(F.regexp_extract(filled("payload"), r"(?is)<title[^>]*>([^<]*)", 1), r"\s+", " "))
+    title = F.regexp_replace(converted(F.regexp_extract(filled("payload"), r"(?is)<title[^>]*>([^<]*)", 1)), r"\s+", " ")
     lines = F.concat_ws(
         "\r\n",
         F.concat(F.lit("source-digest: "), filled("payload_digest")),
