@@ -19,9 +19,12 @@ def key_missing(df: DataFrame) -> F.Column:
 def clean_history(history: DataFrame) -> DataFrame:
     """Drop lines missing a sale date, customer, product or quantity; keep all others as is.
 
-    Repeated lines, returns and zero quantities stay; text is not normalised.
+    Repeated lines, returns and zero quantities stay, as do quantities that are no
+    number (NaN); text is not normalised.
     """
-    return history.dropna(how="any", subset=KEY_COLUMNS)
+    for name in KEY_COLUMNS:
+        history = history.where(F.col(name).isNotNull())
+    return history
 
 
 def clean_stats(history: DataFrame) -> DataFrame:

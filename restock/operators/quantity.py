@@ -1,8 +1,7 @@
 """The quantity model: training rows, ordinal encoding, random forest, search, scoring.
 
 Training rows are one per (customer, product), built with one grouped
-aggregation over the enriched lines. The forest is Spark ML's
-``RandomForestRegressor``; the search draws grid points and scores each by
+aggregation over the enriched lines. The search draws grid points and scores each by
 k-fold RMSE, the folds and the tuning sample being decided by hashes of the
 row keys so that any recomputation sees the same rows.
 """
@@ -10,19 +9,14 @@ row keys so that any recomputation sees the same rows.
 from __future__ import annotations
 
 import itertools
-import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.functions import first_non_null_by, round_half_even
+from restock.operators import forest
 from restock.operators.features import POSITION
 from restock.operators.sampling import smallest_by_hash
 from restock.schema import CAT_FEATURES, RF_FEATURES, RF_TARGET, UNKNOWN_CATEGORY
@@ -42,8 +36,6 @@ GRID = [
 SEARCH_DRAWS = 10
 SEARCH_FOLDS = 3
 SAMPLE_FRACTION = 0.30
-# Depth Spark uses for "no depth limit" (its largest allowed value).
-UNLIMITED_DEPTH = 30
 
 FIRST_KNOWN = [
     "nombre_producto",
@@ -139,13 +131,12 @@ def encode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return out
 
 
-def assemble(encoded: DataFrame, features: list[str] = RF_FEATURES) -> DataFrame:
-    """Feature vector column from the encoded rows; a missing value becomes -1."""
-    filled = encoded.select(
+def numeric(encoded: DataFrame, features: list[str] = RF_FEATURES) -> DataFrame:
+    """The encoded rows with every feature as a double; a missing value becomes -1."""
+    return encoded.select(
         *[c for c in encoded.columns if c not in features],
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in features],
     )
-    return VectorAssembler(inputCols=features, outputCol="features").transform(filled)
 
 
 def with_label(training: DataFrame) -> DataFrame:
@@ -160,24 +151,9 @@ class ForestParams:
     min_samples_split: int
     min_samples_leaf: int
 
-    def estimator(self, seed: int = SEED) -> RandomForestRegressor:
-        """Spark forest with these settings. A split needs min_samples_split rows in the
-        node; Spark bounds the children instead, so each child gets half of it."""
-        min_child = max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2))
-        return RandomForestRegressor(
-            featuresCol="features",
-            labelCol="label",
-            predictionCol="prediccion",
-            numTrees=self.n_estimators,
-            maxDepth=UNLIMITED_DEPTH if self.max_depth is None else self.max_depth,
-            featureSubsetStrategy=self.max_features,
-            minInstancesPerNode=min_child,
-            seed=seed,
-            maxMemoryInMB=1024,
-            cacheNodeIds=True,
-            subsamplingRate=1.0,
-            bootstrap=True,
-        )
+    @property
+    def limits(self) -> forest.TreeLimits:
+        return forest.TreeLimits(self.max_depth, self.max_features, self.min_samples_split, self.min_samples_leaf)
 
 
 def grid_points() -> list[ForestParams]:
@@ -204,41 +180,18 @@ def tuning_rows(training: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataF
     return keyed.join(chosen, "_k", "left_semi").drop("_k")
 
 
-def _rmse(df: DataFrame) -> float:
-    return RegressionEvaluator(labelCol="label", predictionCol="prediccion", metricName="rmse").evaluate(df)
-
-
-# Rows per partition of the cached tuning data: tree levels are one Spark job each,
-# so small data in many partitions only adds task overhead.
-ROWS_PER_PARTITION = 50_000
-
-
-def cross_validate(points: list[ForestParams], assembled: DataFrame, folds: int = SEARCH_FOLDS, parallelism: int = 8):
-    """Mean k-fold RMSE of each point; folds by a hash of the row key. The fits of all
-    (point, fold) pairs run concurrently from a thread pool."""
-    keyed = assembled.withColumn("_fold", F.pmod(F.xxhash64(row_key(assembled), F.lit(SEED)), F.lit(folds)))
-    n = keyed.count()
-    data = keyed.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).cache()
-    tasks = [(i, f) for i in range(len(points)) for f in range(folds)]
-
-    def run(task):
-        i, f = task
-        model = points[i].estimator().fit(data.where(F.col("_fold") != f))
-        return i, _rmse(model.transform(data.where(F.col("_fold") == f)))
-
-    scores: dict[int, list[float]] = {}
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for i, rmse in pool.map(run, tasks):
-            scores.setdefault(i, []).append(rmse)
-    data.unpersist()
-    return [float(np.mean(scores[i])) for i in range(len(points))]
+def learning_rows(training: DataFrame, dictionary: DataFrame, features: list[str] = RF_FEATURES) -> DataFrame:
+    """Key, label and numeric features of the training rows, as forests are fitted on."""
+    keyed = with_label(training).withColumn("key", F.xxhash64(row_key(training), F.lit(SEED)))
+    return numeric(encode(keyed, dictionary), features).select("key", "label", *features)
 
 
-def rf_search(spark: SparkSession, training: DataFrame, dictionary: DataFrame, parallelism: int = 8) -> DataFrame:
+def rf_search(spark: SparkSession, training: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Random search over the grid, scored by k-fold RMSE on the tuning rows."""
-    sample = assemble(encode(with_label(tuning_rows(training)), dictionary)).select("cliente_id", "producto_id", "features", "label")
+    sample = learning_rows(tuning_rows(training), dictionary).withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(SEARCH_FOLDS)).cast("int")).cache()
     points = drawn_points()
-    scores = cross_validate(points, sample, parallelism=parallelism)
+    scores = forest.cross_validated(sample, RF_FEATURES, [(p.n_estimators, p.limits) for p in points], SEARCH_FOLDS, SEED)
+    sample.unpersist()
     best = int(np.argmin(scores))
     rows = [(*asdict(p).values(), s, i == best) for i, (p, s) in enumerate(zip(points, scores))]
     return spark.createDataFrame(
@@ -255,27 +208,17 @@ def chosen_params(search: DataFrame) -> ForestParams:
     )
 
 
-def sized_for_forest(data: DataFrame) -> DataFrame:
-    """The rows of a single fit, kept in memory, in at least one partition per core
-    (the fit is compute-bound) and at most ``ROWS_PER_PARTITION`` rows per partition."""
-    n = data.count()
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    return data.repartition(max(cores, math.ceil(n / ROWS_PER_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fit_forest(training: DataFrame, dictionary: DataFrame, params: ForestParams, features: list[str] = RF_FEATURES):
-    data = sized_for_forest(assemble(encode(with_label(training), dictionary), features).select("features", "label"))
-    model = params.estimator().setFeaturesCol("features").fit(data)
-    data.unpersist()
-    return model
+def fit_forest(training: DataFrame, dictionary: DataFrame, params: ForestParams, features: list[str] = RF_FEATURES) -> forest.Forest:
+    """The quantity forest with one point of the grid."""
+    return forest.fit(learning_rows(training, dictionary, features), features, params.n_estimators, params.limits, SEED)
 
 
-def predict(model: RandomForestRegressionModel, rows: DataFrame, dictionary: DataFrame, features: list[str] = RF_FEATURES) -> DataFrame:
+def predict(model: forest.Forest, rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rows with the model's raw prediction in ``prediccion``."""
-    return model.transform(assemble(encode(rows, dictionary), features)).drop("features")
+    return model.transform(numeric(encode(rows, dictionary), model.features))
 
 
-def suggested_quantity(model: RandomForestRegressionModel, features_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+def suggested_quantity(model: forest.Forest, features_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(customer, product, cantidad_sugerida): prediction floored at 0, 2 decimals half to even."""
     pred = predict(model, features_rows.select("cliente_id", "producto_id", *RF_FEATURES), dictionary)
     return pred.select(

@@ -16,7 +16,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +28,16 @@ from restock.operators import results as res
 from restock.operators.artifacts import load_artifacts, load_model, save_artifacts
 from restock.operators.cleaning import clean_stats
 from restock.operators.features import max_sale_micros, reference_month
+from restock.operators.forest import Forest
 from restock.operators.profile import segmented_profile
 from restock.operators.segments import fit_kmeans, kmeans_labels
 from restock.plans.context import SalesData
 from restock.plans.rules import mined
+from restock.schema import RF_FEATURES
 from restock.session import new_work_dir, shared_dir
 from restock.sources import customers as cust
 
-ARTIFACT_TABLES = ["historial", "perfil_segmentado", "vectores", "reglas", "diccionario", "parametros"]
+ARTIFACT_TABLES = ["historial", "perfil_segmentado", "vectores", "reglas", "diccionario", "parametros", "bosque"]
 
 
 @dataclass
@@ -102,9 +103,10 @@ def train_model(
             "reglas": rules.rules,
             "diccionario": dictionary,
             "parametros": run_params,
+            "bosque": forest.trees,
         },
         path,
-        {"kmeans": kmeans, "forest": forest},
+        {"kmeans": kmeans},
     )
     table = reg.register_version(
         spark, versions, model_name, trained_at, source_type, json.dumps(parameters or {}), f"{work_dir}/modelos", run_id
@@ -125,7 +127,7 @@ class Artifacts:
     vectors: DataFrame
     rules: DataFrame
     dictionary: DataFrame
-    forest: RandomForestRegressionModel
+    forest: Forest
     kmeans: KMeansModel
     k_neighbors: int
     month: int | None
@@ -141,7 +143,7 @@ class Artifacts:
             vectors=t["vectores"],
             rules=t["reglas"],
             dictionary=t["diccionario"],
-            forest=load_model(path, "forest", RandomForestRegressionModel),
+            forest=Forest(t["bosque"], RF_FEATURES),
             kmeans=load_model(path, "kmeans", KMeansModel),
             k_neighbors=int(p["k_vecinos"]),
             month=reference_month(p["fecha_max_us"]),
@@ -157,7 +159,7 @@ def active_artifact_path(versions: DataFrame, model_name: str) -> str:
 
 
 def recommend(
-    spark: SparkSession, art: Artifacts, customers: DataFrame, params: rk.ScoringParams, highlights: list[tuple[str, str]]
+    spark: SparkSession, art: Artifacts, customers: DataFrame, params: rk.ScoringParams, highlights: DataFrame
 ) -> DataFrame:
     """Response rows for every customer in ``customers`` (cliente_id) present in the profile.
 
@@ -200,7 +202,7 @@ def score_customers(
     art: Artifacts,
     register: DataFrame,
     params: rk.ScoringParams,
-    highlights: list[tuple[str, str]],
+    highlights: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
     """(response rows, rejected codes) for every register row; a code on two rows is scored once."""
     requested = cust.customers_to_score(register)
@@ -225,7 +227,7 @@ def run_batch(
     version_id: int,
     params: rk.ScoringParams,
     raw_params: dict,
-    highlights: list[tuple[str, str]],
+    highlights: DataFrame,
     results_path: str,
     batches_path: str,
     batch_id: int | None = None,
@@ -302,7 +304,7 @@ def recommend_customer(
     if art.profile.where(F.col("cliente_id") == F.lit(cliente_id)).isEmpty():
         raise ValueError(f"customer {cliente_id} is not in the trained profile")
     request = spark.createDataFrame([(int(cliente_id),)], "cliente_id bigint")
-    return recommend(spark, art, request, params, rk.highlight_rows(data.table("destacados")))
+    return recommend(spark, art, request, params, data.table("destacados"))
 
 
 def score_all_customers(spark: SparkSession, data_dir: str, params: rk.ScoringParams = rk.ScoringParams()) -> DataFrame:
@@ -313,7 +315,7 @@ def score_all_customers(spark: SparkSession, data_dir: str, params: rk.ScoringPa
     art = Artifacts.load(spark, active_artifact_path(spark.read.parquet(run.versions_path), "sugerido_semanal"))
     batch = run_batch(
         spark, art, data.table("clientes"), data.table("lote_prediccion"), "sugerido_semanal", run.version_id,
-        params, {}, rk.highlight_rows(data.table("destacados")), f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
+        params, {}, data.table("destacados"), f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
     )
     return res.read_store(spark, batch.results_path).where(F.col("lote_prediccion_id") == batch.batch_id).drop("id")
 
@@ -337,7 +339,7 @@ def train_and_score_all(spark: SparkSession, data_dir: str, job_id: int | None =
     art = Artifacts.load(spark, active_artifact_path(versions, model_name))
     batch = run_batch(
         spark, art, data.table("clientes"), data.table("lote_prediccion"), model_name, run.version_id,
-        params, raw_params, rk.highlight_rows(data.table("destacados")),
+        params, raw_params, data.table("destacados"),
         f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
     )
     return res.read_store(spark, batch.results_path).where(F.col("lote_prediccion_id") == batch.batch_id).drop("id")

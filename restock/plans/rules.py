@@ -252,7 +252,7 @@ def rejected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _highlighted(data: SalesData) -> DataFrame:
     scorable = cust.scorable_customers(cust.customers_to_score(data.table("clientes")), data.profile)
-    return rk.highlighted(scorable, rk.highlight_rows(data.table("destacados")))
+    return rk.highlighted(scorable, data.table("destacados"))
 
 
 def highlighted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,12 +76,13 @@ def typed_from_text(df: DataFrame, null_tokens: list[str] = CSV_NULL_TOKENS) ->
 
 
 def load_sales_csv(
-    spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8"
+    spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8", multi_line: bool = False
 ) -> DataFrame:
     """Read CSV files with a header of source column names.
 
     Every column is read as text (no type inference) and then typed explicitly
-    by :func:`typed_from_text`. Files are split across tasks by Spark.
+    by :func:`typed_from_text`. Quotes are doubled inside quoted text. Files are split
+    across tasks by Spark, unless ``multi_line`` allows line breaks inside quotes.
     """
     raw = (
         spark.read.option("header", "true")
@@ -89,6 +90,9 @@ def load_sales_csv(
         .option("encoding", encoding)
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

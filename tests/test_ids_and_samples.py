@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from restock.operators.ids import global_row_number, next_ids
 from restock.operators.sampling import sample_size, smallest_by_hash
 
@@ -14,6 +16,12 @@ def test_global_row_number_equals_sorted_rank(spark):
     assert got == want
 
 
+def test_many_rows_get_every_number_once(spark):
+    rows = spark.range(0, 300_000, numPartitions=9).select((F.xxhash64("id") % 1000).alias("a"), "id")
+    numbers = global_row_number(rows, ["a", "id"]).agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(numbers) == (300_000, 1, 300_000)
+
+
 def test_next_ids_start_after_the_largest(spark):
     df = spark.createDataFrame([("x",), ("y",), ("z",)], "k string")
     assert sorted(r["id"] for r in next_ids(df, 41, ["k"]).collect()) == [42, 43, 44]
