@@ -108,7 +108,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     names = [ROW, "doc_id", "line", "digest", "fp", "norm"]
     source = docs.select(ROW, F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return source.mapInArrow(split, f"{ROW} bigint, doc_id bigint, line int, digest binary, fp bigint, norm string")
+    return source.mapInArrow(split, f"{ROW} {source.schema[ROW].dataType.simpleString()}, doc_id bigint, line int, digest binary, fp bigint, norm string")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -125,7 +125,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = docs if ROW in docs.columns else numbered(docs)
     lines = materialize(_lines(rows), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW, "line")
     distinct = materialize(

@@ -10,7 +10,7 @@ from restock.session import materialize
 # The six ASCII white-space characters, as a class for regular expressions and as text.
 SPACE_CLASS = r"\x20\x09-\x0D"
 SPACES = " \t\n\x0b\x0c\r"
-#: The column of row numbers; no input is expected to have one of this name.
+#: The column that tells rows apart; no input is expected to have one of this name.
 ROW = "__row_number"
 
 
@@ -25,14 +25,17 @@ def hashed_share(key: Column) -> Column:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` written with a number for each row, ``ROW``.
+    """``docs`` with the place where each row is stored, its file and number there, as ``ROW``.
 
-    The number tells rows apart even where ids repeat or are null. It is stored with the
-    rows, so that a task that runs again cannot change it.
+    It tells rows apart even where ids repeat or are null, and a task that runs again
+    cannot change it. A table as read from Parquet is used where it lies; any other
+    result is written first.
     """
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    stored = docs._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation" and docs.inputFiles()
+    rows = docs if stored and stored[0].endswith(".parquet") else materialize(docs, "rows")
+    return rows.withColumn(ROW, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")))
 
 
 def keep_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of a :func:`numbered` table whose number is in ``chosen``, without the number."""
+    """The rows of a :func:`numbered` table that are in ``chosen``, without ``ROW``."""
     return rows.join(chosen.select(ROW), ROW, "left_semi").drop(ROW)

@@ -42,7 +42,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fp bigint) for each row of ``docs``, over whole texts."""
+    """(doc_id of any type, fp bigint) for each row of ``docs``, over whole texts."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,8 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             fps = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, fp bigint")
+    source = docs.select("doc_id", F.col("text").cast("string"))
+    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, fp bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks: int | None = None) -> DataFrame:
