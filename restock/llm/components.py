@@ -25,6 +25,8 @@ from restock.llm.shared import materialize
 from restock.session import ship_package
 
 TILE = 4096
+#: Fingerprints of one key up to which all links are given, and up to which all are compared.
+SHORT, MEDIUM = 16, 64
 BITS = 64
 #: Rows that may be broadcast: three bigint columns, under 3 MB.
 BROADCAST_ROWS = 100_000
@@ -39,9 +41,12 @@ def block_masks(distance: int, blocks: int) -> list[int]:
 
 
 def choose_blocks(count: int, distance: int) -> int:
-    """The fewest blocks whose keys have about as many values as there are fingerprints."""
+    """The fewest blocks whose keys hold about 32 unrelated fingerprints at most.
+
+    To compare that many costs less than the further keys that smaller groups need.
+    """
     blocks = distance + 1
-    while BITS * (blocks - distance) / blocks < log2(max(count, 2)) - 2 and blocks < 2 * distance + 2:
+    while BITS * (blocks - distance) / blocks < log2(max(count, 2)) - 5 and blocks < 2 * distance + 2:
         blocks += 1
     return blocks
 
@@ -65,19 +70,22 @@ def _group(fps: np.ndarray, distance: int) -> tuple[list[np.ndarray], list[np.nd
 def link_sorted(keys: np.ndarray, fps: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints of equal key that keep each key's groups connected.
 
-    ``keys`` is sorted. Short runs are compared at once for all keys; long ones group
-    by group.
+    ``keys`` is sorted. Runs of up to ``MEDIUM`` are compared at once for all keys. Of these,
+    short ones give their links; the others, where any are near, and long ones go group by group.
     """
     left, right = [], []
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
     sizes = np.diff(np.r_[starts, len(keys)])
-    short = np.repeat(sizes <= 16, sizes)
-    for step in range(1, int(sizes[sizes <= 16].max(initial=0))):
-        near = (keys[step:] == keys[:-step]) & short[step:]
-        near[near] = np.bitwise_count(fps[step:][near] ^ fps[:-step][near]) <= distance
-        left.append(fps[:-step][near])
-        right.append(fps[step:][near])
-    for start, size in zip(starts[sizes > 16], sizes[sizes > 16]):
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    by_group = sizes > MEDIUM
+    compared = np.repeat(~by_group, sizes)
+    for step in range(1, int(sizes[~by_group].max(initial=0))):
+        near = np.flatnonzero((keys[step:] == keys[:-step]) & compared[step:] & (np.bitwise_count(fps[step:] ^ fps[:-step]) <= distance))
+        short = sizes[run[near]] <= SHORT
+        by_group[run[near[~short]]] = True
+        left.append(fps[near[short]])
+        right.append(fps[near[short] + step])
+    for start, size in zip(starts[by_group], sizes[by_group]):
         more_left, more_right = _group(fps[start : start + size], distance)
         left += more_left
         right += more_right

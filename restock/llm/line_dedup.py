@@ -21,25 +21,29 @@ DISTANCE = 3
 SIMILARITY = 0.8
 TILE = 2048
 DIGITS = re.compile(r"\d+")
-NO_WORD = re.compile(r"[\W_]+")
+MARKS = re.compile(r"[^\w\s]+")
 
 
 def normalised(line: str) -> str:
     """Lower-cased words with single spaces between them; any number counts as 0."""
-    return DIGITS.sub("0", NO_WORD.sub(" ", line.lower())).strip()
+    return " ".join(DIGITS.sub("0", MARKS.sub(" ", line.lower().replace("_", " "))).split())
 
 
 def line_prints(lines: list[str]) -> np.ndarray:
-    """SimHash of the words of each line (lines are not empty)."""
-    words = [line.split() for line in lines]
-    digest = xxhash.xxh3_64_intdigest
-    hashes = np.array([digest(word) for line in words for word in line], np.uint64)
-    sizes = np.array([len(line) for line in words])
-    starts = np.r_[0, np.cumsum(sizes)[:-1]]
-    ones = np.empty((len(lines), 64), np.int32)
-    for bit in range(64):
-        ones[:, bit] = np.add.reduceat((hashes >> np.uint64(bit) & np.uint64(1)).astype(np.int32), starts)
-    return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+    """SimHash of the words of each normalised line (lines are not empty).
+
+    Each bit has a counter of one byte, eight to a machine word, so words are first counted
+    in runs that fit a byte, then the runs of a line are summed.
+    """
+    sizes = np.array([line.count(" ") + 1 for line in lines])
+    hashes = b"".join([xxhash.xxh3_64_digest(word) for word in " ".join(lines).split(" ")])
+    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).view(np.uint64).reshape(-1, 8)
+    runs = -(-sizes // 255)
+    first = np.cumsum(runs) - runs
+    within = np.arange(runs.sum()) - np.repeat(first, runs)
+    counts = np.add.reduceat(bits, np.repeat(np.cumsum(sizes) - sizes, runs) + 255 * within, axis=0).view(np.uint8)
+    ones = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > sizes[:, None], axis=1).view(">u8")[:, 0].astype(np.uint64)
 
 
 def edit_distance(a: str, b: str) -> int:
