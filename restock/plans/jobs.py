@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from restock.plans.rules import mined
 from restock.schema import RF_FEATURES
 from restock.session import new_work_dir, shared_dir
 from restock.sources import customers as cust
+from restock.sources.sales import load_sales_by_type
 
 ARTIFACT_TABLES = ["historial", "perfil_segmentado", "vectores", "reglas", "diccionario", "parametros", "bosque"]
 
@@ -215,6 +217,7 @@ class BatchRun:
     batch_id: int
     results_path: str
     batches_path: str
+    rejected_path: str
     rows: int
 
 
@@ -237,17 +240,21 @@ def run_batch(
     The batch row is appended in state 'generando', the rows replace whatever the
     batch held (a restarted batch never stores rows twice), then a 'completado' row
     with the stored count is appended; on failure a 'fallido' row is appended and
-    the error raised. The batch table is an append-only log: a batch's state is
-    its latest row.
+    the error raised. The batch table is an append-only log whose rows all carry the
+    time when the run began: see :func:`current_batches`. Register codes that cannot be
+    scored are stored beside the results, by batch.
     """
     if register.isEmpty():
         raise RuntimeError("there are no customers to score")
     if batch_id is None:
         batch_id = (batches.agg(F.max("id")).first()[0] or 0) + 1
 
+    started = dt.datetime.now(dt.timezone.utc)
+    rejected_path = f"{results_path}-rechazados/{batch_id}"
+
     def log(state: str, count: int) -> None:
         spark.createDataFrame(
-            [(batch_id, model_name, version_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), count,
+            [(batch_id, model_name, version_id, started, count,
               json.dumps(raw_params), state, False)],
             "id bigint, nombre_modelo string, version_modelo_id bigint, generado_en timestamp, "
             "cantidad_predicciones int, parametros string, estado string, eliminado boolean",
@@ -255,20 +262,20 @@ def run_batch(
 
     log("generando", 0)
     try:
-        rows, _ = score_customers(spark, art, register, params, highlights)
-        tagged = rows.withColumn("lote_prediccion_id", F.lit(batch_id).cast("bigint"))
-        res.replace_batch(spark, tagged, results_path, f"{results_path}-staging-{uuid.uuid4().hex[:8]}")
-        stored = spark.read.parquet(results_path).where(F.col("lote_prediccion_id") == batch_id).count()
+        rows, rejected = score_customers(spark, art, register, params, highlights)
+        rejected.write.mode("overwrite").parquet(rejected_path)
+        res.replace_batch(spark, rows, results_path, batch_id)
+        stored = res.read_store(spark, results_path).where(F.col("lote_prediccion_id") == batch_id).count()
         log("completado", stored)
     except Exception:
         log("fallido", 0)
         raise
-    return BatchRun(batch_id, results_path, batches_path, stored)
+    return BatchRun(batch_id, results_path, batches_path, rejected_path, stored)
 
 
 def current_batches(log: DataFrame) -> DataFrame:
-    """The batch log reduced to each batch's latest state."""
-    return reg.latest_per(log, ["id"], [F.col("generado_en").desc(), F.col("cantidad_predicciones").desc()])
+    """The batch log reduced to the state of each batch's latest run: closed, if it has closed."""
+    return reg.latest_per(log, ["id"], [F.col("generado_en").desc(), F.col("estado") == "generando"])
 
 
 # --- jobs over a data folder ---------------------------------------------------
@@ -285,20 +292,14 @@ def train(spark: SparkSession, data_dir: str, model_name: str = "sugerido_semana
     return run.history
 
 
-def _first_scorable(data: SalesData) -> int:
-    requested = cust.customers_to_score(data.table("clientes"))
-    row = cust.scorable_customers(requested, data.profile).agg(F.min("cliente_id")).first()
-    return row[0]
-
-
 def recommend_customer(
-    spark: SparkSession, data_dir: str, cliente_id: int | None = None, params: rk.ScoringParams = rk.ScoringParams()
+    spark: SparkSession, data_dir: str, cliente_id: int | None, params: rk.ScoringParams = rk.ScoringParams()
 ) -> DataFrame:
-    """The scoring request for one customer (default: the smallest scorable register code),
-    with the artifacts of the version trained from the folder's feed."""
-    data = SalesData(spark, data_dir)
+    """The scoring request for one customer, with the artifacts of the version trained from
+    the folder's feed. A missing or unknown id is an error."""
     if cliente_id is None:
-        cliente_id = _first_scorable(data)
+        raise ValueError("the request names no customer")
+    data = SalesData(spark, data_dir)
     run = _train_here(spark, data, "sugerido_semanal", new_work_dir(spark, "training"))
     art = Artifacts.load(spark, active_artifact_path(spark.read.parquet(run.versions_path), "sugerido_semanal"))
     if art.profile.where(F.col("cliente_id") == F.lit(cliente_id)).isEmpty():
@@ -315,32 +316,34 @@ def score_all_customers(spark: SparkSession, data_dir: str, params: rk.ScoringPa
     art = Artifacts.load(spark, active_artifact_path(spark.read.parquet(run.versions_path), "sugerido_semanal"))
     batch = run_batch(
         spark, art, data.table("clientes"), data.table("lote_prediccion"), "sugerido_semanal", run.version_id,
-        params, {}, data.table("destacados"), f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
+        params, {name: str(value) for name, value in asdict(params).items()}, data.table("destacados"), f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
     )
     return res.read_store(spark, batch.results_path).where(F.col("lote_prediccion_id") == batch.batch_id).drop("id")
 
 
-def train_and_score_all(spark: SparkSession, data_dir: str, job_id: int | None = None) -> DataFrame:
-    """Scheduled job: parameters of a scheduled job (default: the smallest id) give the model
-    name and scoring parameters; retrain from the folder's feed, check the new active
-    version, then score every register row into one stored batch."""
+def train_and_score_all(
+    spark: SparkSession, data_dir: str, job_params: Mapping[str, str], base_dir: str = "", jdbc_properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Scheduled job: retrain from the source that the job's parameters name, then score every
+    register row into one stored batch, with the scoring parameters of the job.
+
+    ``job_params`` holds the raw texts by name. Without a model name or a known source type
+    the job fails before it trains; without an active version, before it opens a batch.
+    ``base_dir`` and ``jdbc_properties`` are those of :func:`restock.sources.sales.load_sales_by_type`.
+    """
+    model_name = job_params.get("model_name")
+    if not model_name:
+        raise ValueError("the scheduled job names no model (model_name)")
+    history = load_sales_by_type(spark, job_params, base_dir=base_dir, jdbc_properties=jdbc_properties)
     data = SalesData(spark, data_dir)
-    maps = reg.params_map(data.table("tarea_parametro"))
-    if job_id is None:
-        job_id = maps.agg(F.min("tarea_programada_id")).first()[0]
-    raw = maps.where(F.col("tarea_programada_id") == job_id).first()
-    raw_params = dict(raw["parametros"]) if raw is not None else {}
-    typed = reg.typed_from_mapping(raw_params)
-    params = rk.ScoringParams(**typed)
-    model_name = raw_params.get("model_name") or "sugerido_semanal"
     work = new_work_dir(spark, "scheduled")
-    run = _train_here(spark, data, model_name, work, raw_params)
-    versions = spark.read.parquet(run.versions_path)
-    art = Artifacts.load(spark, active_artifact_path(versions, model_name))
+    run = train_model(
+        spark, history, data.table("version_modelo"), model_name, job_params["data_source_type"], work, parameters=dict(job_params)
+    )
+    art = Artifacts.load(spark, active_artifact_path(spark.read.parquet(run.versions_path), model_name))
     batch = run_batch(
         spark, art, data.table("clientes"), data.table("lote_prediccion"), model_name, run.version_id,
-        params, raw_params, data.table("destacados"),
+        rk.ScoringParams(**reg.typed_from_mapping(job_params)), dict(job_params), data.table("destacados"),
         f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
     )
     return res.read_store(spark, batch.results_path).where(F.col("lote_prediccion_id") == batch.batch_id).drop("id")
-
