@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from functools import cache
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +23,68 @@ from restock.session import ship_package
 DISTANCE = 3
 SIMILARITY = 0.8
 TILE = 2048
-DIGITS = re.compile(r"\d+")
-MARKS = re.compile(r"[^\w\s]+")
+SPACE, LINE_END, ZERO = map(ord, " \n0")
+#: Texts that are normalised together, for arrays that stay in a processor's cache.
+TOGETHER = 64
+#: Factors of the first 64 signs of a word in its hash; they repeat after that.
+FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
-def normalised(line: str) -> str:
-    """Lower-cased words with single spaces between them; any number counts as 0."""
-    return " ".join(DIGITS.sub("0", MARKS.sub(" ", line.lower().replace("_", " "))).split())
+@cache
+def _normal_signs() -> np.ndarray:
+    """What each code point counts as: lower case, 0 for a digit, a space for marks and white space."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    signs = np.frombuffer(every.replace("İ", "i").lower().encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+    for pattern, sign in ((r"(?:[^\w\n]|_)+", SPACE), (r"\d+", ZERO)):
+        for run in re.finditer(pattern, every):
+            signs[slice(*run.span())] = sign
+    return signs
 
 
-def line_prints(lines: list[str]) -> np.ndarray:
-    """SimHash of the words of each normalised line (lines are not empty).
+def normal_lines(text: str) -> np.ndarray:
+    """Code points of ``text`` with each line reduced to its lower-cased words, with single
+    spaces between them; any number counts as 0."""
+    signs = _normal_signs()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    space, zero = signs == SPACE, signs == ZERO
+    again = space.copy()  # a space at the start of a line or after another one
+    again[1:] &= space[:-1] | (signs[:-1] == LINE_END)
+    again[1:] |= zero[1:] & zero[:-1]
+    signs = signs[~again]
+    last = signs == SPACE
+    last[:-1] &= signs[1:] == LINE_END
+    return signs[~last]
+
+
+def as_lines(signs: np.ndarray) -> list[str]:
+    return signs.tobytes().decode("utf-32-le").split("\n")
+
+
+def line_prints(signs: np.ndarray) -> np.ndarray:
+    """SimHash of the words of each line of :func:`normal_lines` that has any.
 
     Each bit has a counter of one byte, eight to a machine word, so words are first counted
     in runs that fit a byte, then the runs of a line are summed.
     """
-    sizes = np.array([line.count(" ") + 1 for line in lines])
-    hashes = b"".join([xxhash.xxh3_64_digest(word) for word in " ".join(lines).split(" ")])
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).view(np.uint64).reshape(-1, 8)
+    apart = (signs == SPACE) | (signs == LINE_END)
+    starts = np.flatnonzero(~apart & np.r_[True, apart[:-1]])
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(starts[0], len(signs)) - np.repeat(starts, np.diff(np.r_[starts, len(signs)]))
+    hashes = np.add.reduceat(np.where(apart, 0, signs)[starts[0] :] * FACTORS[place & 63], starts - starts[0])
+    for _ in range(2):  # spread every sign over all bits
+        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+
+    line = np.cumsum(signs == LINE_END)[starts]
+    begins = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+    sizes = np.diff(np.r_[begins, len(starts)])
     runs = -(-sizes // 255)
     first = np.cumsum(runs) - runs
     within = np.arange(runs.sum()) - np.repeat(first, runs)
-    counts = np.add.reduceat(bits, np.repeat(np.cumsum(sizes) - sizes, runs) + 255 * within, axis=0).view(np.uint8)
+    bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    counts = np.add.reduceat(bits, np.repeat(begins, runs) + 255 * within, axis=0).view(np.uint8)
     ones = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(">u8")[:, 0].astype(np.uint64)
+    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64)[:, 0]
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -97,18 +138,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows, places, norms = [], [], []
-                for row, text in enumerate(batch.column(2)[at : at + 256].to_pylist(), at):
-                    for place, line in enumerate((text or "").split("\n")):
-                        if norm := normalised(line):
-                            rows.append(row)
-                            places.append(place)
-                            norms.append(norm)
-                if norms:
-                    digests = [xxhash.xxh3_128_digest(norm) for norm in norms]
-                    columns = [pa.array(places, pa.int32()), pa.array(digests, pa.binary()), pa.array(line_prints(norms).view(np.int64)), pa.array(norms)]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), *columns], names)
+            for at in range(0, batch.num_rows, TOGETHER):
+                texts = [text or "" for text in batch.column(2)[at : at + TOGETHER].to_pylist()]
+                signs = normal_lines("\n".join(texts))
+                norms = pa.array(as_lines(signs))
+                sizes = np.array([text.count("\n") + 1 for text in texts])
+                rows = np.repeat(np.arange(at, at + len(texts)), sizes)
+                places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                worded = np.flatnonzero(pc.binary_length(norms))
+                if len(worded):
+                    norms = norms.take(worded)
+                    digests = [xxhash.xxh3_128_digest(norm) for norm in norms.to_pylist()]
+                    columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), pa.array(line_prints(signs).view(np.int64)), norms]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(rows[worded]), batch.column(1).take(rows[worded]), *columns], names)
 
     names = [ROW, "doc_id", "line", "digest", "fp", "norm"]
     source = docs.select(ROW, F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

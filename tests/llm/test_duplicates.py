@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -118,6 +119,26 @@ def test_edit_distance():
         assert line_dedup.edit_distance(a, b) == row[-1]
 
 
+def plain_normal(line: str) -> str:
+    return " ".join(re.sub(r"\d+", "0", re.sub(r"[^\w\s]+|_", " ", line.lower())).split())
+
+
+def test_normal_lines():
+    texts = ["", "\n", " A  b\t\n\n--\nx_1,234 56", "Él dijo: «¡No!»\r\nÜBER\u2028 straße 12345", "0 00 000\n 7", "end \n", "漢字 ４２ ok"]
+    rng = random.Random(4)
+    texts += ["".join(rng.choice("aB 0 7\n.-_é\t") for _ in range(40)) for _ in range(200)]
+    whole = line_dedup.as_lines(line_dedup.normal_lines("\n".join(texts)))
+    assert whole == [plain_normal(line) for text in texts for line in text.split("\n")]
+
+
+def test_line_prints():
+    lines = ["a", "", "b a", "a b", " ".join("x" * 700), "x", "a b c " * 300]
+    prints = line_dedup.line_prints(line_dedup.normal_lines("\n".join(lines)))
+    assert len(prints) == 6 and prints[1] == prints[2] and prints[3] == prints[4] != prints[0]
+    alone = [line_dedup.line_prints(line_dedup.normal_lines(line)) for line in lines]
+    assert np.concatenate(alone).tolist() == prints.tolist()
+
+
 def test_repeated_lines(spark):
     rng = random.Random(9)
     base = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(rng.randint(12, 50))) for _ in range(30)]
@@ -126,15 +147,15 @@ def test_repeated_lines(spark):
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randint(1, 8))) for _ in range(60)] + [None, ""]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, line string").repartition(4)
 
-    norms = {line_dedup.normalised(line) for text in texts for line in (text or "").split("\n")} - {""}
-    prints = {norm: int(fp) for norm, fp in zip(sorted(norms), line_dedup.line_prints(sorted(norms)))}
+    norms = {plain_normal(line) for text in texts for line in (text or "").split("\n")} - {""}
+    prints = {norm: int(fp) for norm, fp in zip(sorted(norms), line_dedup.line_prints(line_dedup.normal_lines("\n".join(sorted(norms)))))}
     root = roots(norms, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and line_dedup.similar(a, b, 0.8))
     assert len(set(root.values())) < len(root)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         expected[i] = []
         for place, line in enumerate((text or "").split("\n")):
-            if norm := line_dedup.normalised(line):
+            if norm := plain_normal(line):
                 if root[norm] in seen:
                     expected[i].append(place)
                 seen.add(root[norm])
