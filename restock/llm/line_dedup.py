@@ -113,9 +113,30 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+#: Words of either line to pass over where two lines differ, the shortest ways first.
+WAYS = sorted(((i, j) for i in range(4) for j in range(4) if i or j), key=lambda way: (max(way), sum(way)))
+
+
+def most_edits(a: str, b: str) -> int:
+    """An upper bound of :func:`edit_distance`, by one walk over the words of both lines."""
+    left, right = a.split(" "), b.split(" ")
+    i = j = edits = 0
+    while i < len(left) and j < len(right):
+        if left[i] == right[j]:
+            i, j = i + 1, j + 1
+            continue
+        ways = ((x, y) for x, y in WAYS if i + x < len(left) and j + y < len(right) and left[i + x] == right[j + y])
+        x, y = next(ways, (1, 1))
+        edits += max(sum(map(len, left[i : i + x])) + x, sum(map(len, right[j : j + y])) + y)
+        i, j = i + x, j + y
+    return edits + max(sum(map(len, left[i:])) + len(left) - i, sum(map(len, right[j:])) + len(right) - j)
+
+
 def similar(a: str, b: str, least: float) -> bool:
+    """Whether the edit similarity is ``least`` or more; most near lines show it word by word."""
     longer = max(len(a), len(b))
-    return min(len(a), len(b)) >= least * longer and edit_distance(a, b) <= (1 - least) * longer
+    most = (1 - least) * longer
+    return min(len(a), len(b)) >= least * longer and (most_edits(a, b) <= most or edit_distance(a, b) <= most)
 
 
 def _same_lines(ids: list[bytes], fps: np.ndarray, texts: list[str], least: float) -> Iterator[tuple[bytes, bytes]]:

@@ -119,6 +119,19 @@ def test_edit_distance():
         assert line_dedup.edit_distance(a, b) == row[-1]
 
 
+def test_most_edits_is_an_upper_bound():
+    rng = random.Random(5)
+    for _ in range(500):
+        words = ["".join(rng.choice("ab") for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(1, 12))]
+        other = [w for w in words if rng.random() > 0.1] + ["b"] * rng.randint(0, 2)
+        a, b = " ".join(words), " ".join(other)
+        assert line_dedup.edit_distance(a, b) <= line_dedup.most_edits(a, b)
+        for least in (0.5, 0.8):
+            longer = max(len(a), len(b))
+            assert line_dedup.similar(a, b, least) == (line_dedup.edit_distance(a, b) <= (1 - least) * longer)
+    assert line_dedup.most_edits("one two three four", "one three four") == 4
+
+
 def plain_normal(line: str) -> str:
     return " ".join(re.sub(r"\d+", "0", re.sub(r"[^\w\s]+|_", " ", line.lower())).split())
 
