@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from restock.operators import candidates as cand
@@ -31,11 +31,12 @@ from restock.operators.cleaning import clean_stats
 from restock.operators.features import max_sale_micros, reference_month
 from restock.operators.forest import Forest
 from restock.operators.profile import segmented_profile
+from restock.operators.reports import DAY_MICROS, hit_rates
 from restock.operators.segments import fit_kmeans, kmeans_labels
 from restock.plans.context import SalesData
 from restock.plans.rules import mined
 from restock.schema import RF_FEATURES
-from restock.session import new_work_dir, shared_dir
+from restock.session import materialize, new_work_dir, shared_dir
 from restock.sources import customers as cust
 from restock.sources.sales import load_sales_by_type
 
@@ -234,6 +235,7 @@ def run_batch(
     results_path: str,
     batches_path: str,
     batch_id: int | None = None,
+    started: dt.datetime | None = None,
 ) -> BatchRun:
     """Score every registered customer into one stored batch.
 
@@ -241,15 +243,16 @@ def run_batch(
     batch held (a restarted batch never stores rows twice), then a 'completado' row
     with the stored count is appended; on failure a 'fallido' row is appended and
     the error raised. The batch table is an append-only log whose rows all carry the
-    time when the run began: see :func:`current_batches`. Register codes that cannot be
-    scored are stored beside the results, by batch.
+    time when the batch began: see :func:`current_batches`. Register codes that cannot be
+    scored are stored beside the results, by batch. ``batch_id`` and ``started`` are those
+    of a batch that goes on; without them a new one is opened.
     """
     if register.isEmpty():
         raise RuntimeError("there are no customers to score")
     if batch_id is None:
         batch_id = (batches.agg(F.max("id")).first()[0] or 0) + 1
 
-    started = dt.datetime.now(dt.timezone.utc)
+    started = started or dt.datetime.now(dt.timezone.utc)
     rejected_path = f"{results_path}-rechazados/{batch_id}"
 
     def log(state: str, count: int) -> None:
@@ -278,6 +281,52 @@ def current_batches(log: DataFrame) -> DataFrame:
     return reg.latest_per(log, ["id"], [F.col("generado_en").desc(), F.col("estado") == "generando"])
 
 
+def unfinished_batch(batches: DataFrame) -> Row | None:
+    """The batch that a stopped job left open: the latest still in state 'generando'."""
+    # The start is read as seconds, so that it does not depend on the machine's time zone.
+    open_batches = batches.where(F.col("estado") == "generando").withColumn("us", F.unix_micros("generado_en"))
+    return open_batches.orderBy(F.desc("us"), F.desc("id")).first()
+
+
+def resume_batch(
+    spark: SparkSession, art: Artifacts, batch: Row, register: DataFrame, batches: DataFrame, highlights: DataFrame, results_path: str, batches_path: str
+) -> BatchRun:
+    """Finish ``batch`` with its own parameters, id, version and start, as if it had never stopped."""
+    raw_params = reg.parse_params_json(batch["parametros"])
+    started = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=batch["us"])
+    return run_batch(
+        spark, art, register, batches, batch["nombre_modelo"], batch["version_modelo_id"], rk.ScoringParams(**reg.typed_from_mapping(raw_params)),
+        raw_params, highlights, results_path, batches_path, batch["id"], started,
+    )
+
+
+def backtest(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """How well suggestions from older sales foretell the last ``days`` days, per block.
+
+    Trains on the lines before those days alone, in a folder of its own, and suggests for
+    every customer who then bought something. Registered versions and batches stay as they are.
+    """
+    data = SalesData(spark, data_dir)
+    last = max_sale_micros(data.clean)
+    if last is None:
+        raise RuntimeError("there are no sales to test against")
+    older = F.unix_micros("fecha_venta") <= last - days * DAY_MICROS
+    work = new_work_dir(spark, "backtest")
+    run = train_model(spark, data.clean.where(older), data.table("version_modelo"), "prueba", "parquet", work)
+    art = Artifacts.load(spark, run.path)
+    bought = (
+        data.clean.where(~older)
+        .join(art.profile.select("cliente_id"), "cliente_id", "left_semi")
+        .groupBy("cliente_id", "producto_id")
+        .agg(F.sum("cantidad_vendida").alias("comprado"), F.avg("cantidad_vendida").alias("media"))
+        .where("comprado > 0")
+    )
+    bought = materialize(bought, "bought-pairs")
+    params = rk.ScoringParams(recomendacion_apriori=True, recomendacion_destacados=True)
+    suggested = materialize(recommend(spark, art, bought.select("cliente_id"), params, data.table("destacados")), "backtest-suggestions")
+    return hit_rates(suggested, bought)
+
+
 # --- jobs over a data folder ---------------------------------------------------
 
 
