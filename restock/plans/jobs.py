@@ -203,12 +203,12 @@ def recommend(
 def score_customers(
     spark: SparkSession,
     art: Artifacts,
-    register: DataFrame,
+    requested: DataFrame,
     params: rk.ScoringParams,
     highlights: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
-    """(response rows, rejected codes) for every register row; a code on two rows is scored once."""
-    requested = cust.customers_to_score(register)
+    """(response rows, rejected codes) for requested rows as :func:`restock.sources.customers.customers_to_score`
+    gives them; a code on two rows is scored once."""
     rejected = cust.rejected_customers(requested, art.profile)
     return recommend(spark, art, requested, params, highlights), rejected
 
@@ -265,7 +265,7 @@ def run_batch(
 
     log("generando", 0)
     try:
-        rows, rejected = score_customers(spark, art, register, params, highlights)
+        rows, rejected = score_customers(spark, art, cust.customers_to_score(register), params, highlights)
         rejected.write.mode("overwrite").parquet(rejected_path)
         res.replace_batch(spark, rows, results_path, batch_id)
         stored = res.read_store(spark, results_path).where(F.col("lote_prediccion_id") == batch_id).count()
