@@ -115,12 +115,17 @@ def deal_large(keyed: DataFrame, member: str, tile: int = TILE) -> DataFrame:
 def near_links(fps: DataFrame, distance: int, blocks: int | None = None) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints ``fps`` (column fp) as all
     links of at most ``distance`` differing bits do."""
-    spark = fps.sparkSession
-    ship_package(spark)
     masks = block_masks(distance, blocks or choose_blocks(fps.count(), distance))
     keyed = fps.select(
         "fp", F.explode(F.array(*(F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)))).alias("key")
     )
+    return links_by_key(keyed, distance)
+
+
+def links_by_key(keyed: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect the fingerprints of each key of ``keyed`` (fp, key) as all
+    links of at most ``distance`` differing bits within it do."""
+    ship_package(keyed.sparkSession)
     keyed = deal_large(keyed, "fp")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,12 +15,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.llm.components import connected, deal_large, near_links
+from restock.llm.components import connected, deal_large, links_by_key
 from restock.llm.shared import ROW, materialize, numbered
 from restock.session import ship_package
 
-#: Differing bits up to which lines are compared, and edit similarity from which they are equal.
-DISTANCE = 3
+#: Keys of a line, and the orders of its word pairs that each takes the first pair of.
+KEYS, HASHES = 16, 2
+#: Differing bits up to which lines with a common key are compared, and edit similarity from which they are equal.
+DISTANCE = 17
 SIMILARITY = 0.8
 TILE = 2048
 SPACE, LINE_END, ZERO = map(ord, " \n0")
@@ -28,6 +30,8 @@ SPACE, LINE_END, ZERO = map(ord, " \n0")
 TOGETHER = 64
 #: Factors of the first 64 signs of a word in its hash; they repeat after that.
 FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+#: Odd factors that order the same hashes in another way each.
+ORDERS = np.random.default_rng(1).integers(1 << 63, size=(KEYS, HASHES), dtype=np.uint64) | np.uint64(1)
 
 
 @cache
@@ -59,25 +63,42 @@ def as_lines(signs: np.ndarray) -> list[str]:
     return signs.tobytes().decode("utf-32-le").split("\n")
 
 
-def line_prints(signs: np.ndarray) -> np.ndarray:
-    """SimHash of the words of each line of :func:`normal_lines` that has any.
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """Spread every sign over all bits."""
+    for _ in range(2):
+        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
 
-    Each bit has a counter of one byte, eight to a machine word, so words are first counted
-    in runs that fit a byte, then the runs of a line are summed.
+
+def pair_hashes(signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word with the next one, and where those of each line that has any begin.
+
+    The last word of a line pairs with nothing, so a line of one word has a hash too. Single
+    words would not do: long lines are alike in their most common ones.
     """
     apart = (signs == SPACE) | (signs == LINE_END)
-    starts = np.flatnonzero(~apart & np.r_[True, apart[:-1]])
+    starts = np.flatnonzero(~apart & np.r_[True, apart[:-1]]) if len(signs) else np.zeros(0, int)
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), starts
     place = np.arange(starts[0], len(signs)) - np.repeat(starts, np.diff(np.r_[starts, len(signs)]))
     hashes = np.add.reduceat(np.where(apart, 0, signs)[starts[0] :] * FACTORS[place & 63], starts - starts[0])
-    for _ in range(2):  # spread every sign over all bits
-        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
-
     line = np.cumsum(signs == LINE_END)[starts]
     begins = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-    sizes = np.diff(np.r_[begins, len(starts)])
+    hashes = _spread(hashes)
+    following = np.r_[hashes[1:], np.uint64(0)]
+    following[np.r_[begins[1:], len(hashes)] - 1] = 0
+    return _spread(hashes * np.uint64(3) + following * FACTORS[0]), begins
+
+
+def line_prints(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """SimHash of the word pairs of each line of :func:`pair_hashes`.
+
+    Each bit has a counter of one byte, eight to a machine word, so pairs are first counted
+    in runs that fit a byte, then the runs of a line are summed.
+    """
+    if not len(begins):
+        return np.zeros(0, np.uint64)
+    sizes = np.diff(np.r_[begins, len(hashes)])
     runs = -(-sizes // 255)
     first = np.cumsum(runs) - runs
     within = np.arange(runs.sum()) - np.repeat(first, runs)
@@ -87,6 +108,18 @@ def line_prints(signs: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64)[:, 0]
 
 
+def line_keys(pairs: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """``KEYS`` MinHash keys of the word pairs of each line of :func:`pair_hashes`."""
+    keys = np.empty((len(begins), KEYS), np.int32)
+    if len(begins):
+        for i, orders in enumerate(ORDERS):
+            key = np.full(len(begins), i, np.uint64)
+            for order in orders:
+                key = _spread(key * np.uint64(31) + np.minimum.reduceat(pairs * order, begins))
+            keys[:, i] = key.astype(np.uint32).view(np.int32)
+    return keys
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, a column of the table at a time in the bits of one integer."""
     start = len(commonprefix([a, b]))
@@ -155,7 +188,7 @@ def _same_lines(ids: list[bytes], fps: np.ndarray, texts: list[str], least: floa
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(row number, doc_id, line, digest, fp, norm) for each line with a letter or digit."""
+    """(row number, doc_id, line, digest, fp, keys, norm) for each line with a letter or digit."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,19 +203,24 @@ def _lines(docs: DataFrame) -> DataFrame:
                 if len(worded):
                     norms = norms.take(worded)
                     digests = [xxhash.xxh3_128_digest(norm) for norm in norms.to_pylist()]
-                    columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), pa.array(line_prints(signs).view(np.int64)), norms]
+                    pairs = pair_hashes(signs)
+                    keys = pa.ListArray.from_arrays(pa.array(np.arange(len(worded) + 1, dtype=np.int32) * KEYS), pa.array(line_keys(*pairs).ravel()))
+                    prints = pa.array(line_prints(*pairs).view(np.int64))
+                    columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), prints, keys, norms]
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(rows[worded]), batch.column(1).take(rows[worded]), *columns], names)
 
-    names = [ROW, "doc_id", "line", "digest", "fp", "norm"]
+    names = [ROW, "doc_id", "line", "digest", "fp", "keys", "norm"]
     source = docs.select(ROW, F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return source.mapInArrow(split, f"{ROW} {source.schema[ROW].dataType.simpleString()}, doc_id bigint, line int, digest binary, fp bigint, norm string")
+    return source.mapInArrow(split, f"{ROW} {source.schema[ROW].dataType.simpleString()}, doc_id bigint, line int, digest binary, fp bigint, keys array<int>, norm string")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(row number, doc_id, n_lines, dropped) for each row of ``docs``.
 
-    Lines are the same if their normalised words are, or if their SimHash fingerprints
-    differ in at most ``DISTANCE`` bits and their edit similarity is at least ``similarity``.
+    Lines are the same if their normalised words are, or if their edit
+    similarity is at least ``similarity``. Similar lines are looked for among those that share
+    one of ``KEYS`` keys made of two word pairs and whose SimHash fingerprints differ in at
+    most ``DISTANCE`` bits. Lines of few words, or with edits in many, can be missed.
     Of each connected group one line stays: that of the smallest doc_id (null last), then
     row, then place. ``dropped`` lists the places of the others, from 0. Lines without
     letters or digits always stay; null and empty texts have none to drop. ``docs`` needs
@@ -201,7 +239,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     # Fingerprints with near neighbours, then those that several texts share.
     fps = distinct.groupBy("fp").agg(F.count("*").alias("texts"))
-    groups = connected(near_links(fps.select("fp"), DISTANCE))
+    keys = materialize(lines.select("fp", "keys").distinct(), "line-keys")
+    groups = connected(links_by_key(keys.select("fp", F.explode(F.col("keys").cast("array<bigint>")).alias("key")), DISTANCE))
     shared = fps.join(groups, fps["fp"] == groups["node"], "left").where("root is not null or texts > 1")
     near = materialize(
         distinct.join(shared.select("fp", F.coalesce("root", "fp").alias("key")), "fp").select("digest", "fp", "key", f"first.{ROW}", "first.line"), "near-lines"

@@ -145,11 +145,15 @@ def test_normal_lines():
 
 
 def test_line_prints():
-    lines = ["a", "", "b a", "a b", " ".join("x" * 700), "x", "a b c " * 300]
-    prints = line_dedup.line_prints(line_dedup.normal_lines("\n".join(lines)))
-    assert len(prints) == 6 and prints[1] == prints[2] and prints[3] == prints[4] != prints[0]
-    alone = [line_dedup.line_prints(line_dedup.normal_lines(line)) for line in lines]
-    assert np.concatenate(alone).tolist() == prints.tolist()
+    lines = ["a", "", "b a", "a b", " ".join("x" * 700), "x " * 300, "a b c " * 300]
+
+    def made(make, text):
+        return make(*line_dedup.pair_hashes(line_dedup.normal_lines(text)))
+
+    prints = made(line_dedup.line_prints, "\n".join(lines))
+    assert len(prints) == 6 and prints[1] != prints[2] and prints[3] == prints[4] != prints[0]
+    for make in (line_dedup.line_prints, line_dedup.line_keys):
+        assert np.concatenate([made(make, line) for line in lines]).tolist() == made(make, "\n".join(lines)).tolist()
 
 
 def test_repeated_lines(spark):
@@ -161,8 +165,7 @@ def test_repeated_lines(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, line string").repartition(4)
 
     norms = {plain_normal(line) for text in texts for line in (text or "").split("\n")} - {""}
-    prints = {norm: int(fp) for norm, fp in zip(sorted(norms), line_dedup.line_prints(line_dedup.normal_lines("\n".join(sorted(norms)))))}
-    root = roots(norms, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and line_dedup.similar(a, b, 0.8))
+    root = roots(norms, lambda a, b: line_dedup.similar(a, b, 0.8))
     assert len(set(root.values())) < len(root)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
