@@ -36,23 +36,30 @@ ORDERS = np.random.default_rng(1).integers(1 << 63, size=(KEYS, HASHES), dtype=n
 
 @cache
 def _normal_signs() -> np.ndarray:
-    """What each code point counts as: lower case, 0 for a digit, a space for marks and white space."""
+    """What each code point counts as: lower case, or a space for marks and white space."""
     every = "".join(map(chr, range(sys.maxunicode + 1)))
     signs = np.frombuffer(every.replace("İ", "i").lower().encode("utf-32-le", "surrogatepass"), np.uint32).copy()
-    for pattern, sign in ((r"(?:[^\w\n]|_)+", SPACE), (r"\d+", ZERO)):
-        for run in re.finditer(pattern, every):
-            signs[slice(*run.span())] = sign
+    for run in re.finditer(r"(?:[^\w\n]|_)+", every):
+        signs[slice(*run.span())] = SPACE
     return signs
 
 
+@cache
+def _digits() -> np.ndarray:
+    """Whether each code point is a digit."""
+    digits = np.zeros(sys.maxunicode + 1, bool)
+    for run in re.finditer(r"\d+", "".join(map(chr, range(sys.maxunicode + 1)))):
+        digits[slice(*run.span())] = True
+    return digits
+
+
 def normal_lines(text: str) -> np.ndarray:
     """Code points of ``text`` with each line reduced to its lower-cased words, with single
-    spaces between them; any number counts as 0."""
+    spaces between them."""
     signs = _normal_signs()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
-    space, zero = signs == SPACE, signs == ZERO
+    space = signs == SPACE
     again = space.copy()  # a space at the start of a line or after another one
     again[1:] &= space[:-1] | (signs[:-1] == LINE_END)
-    again[1:] |= zero[1:] & zero[:-1]
     signs = signs[~again]
     last = signs == SPACE
     last[:-1] &= signs[1:] == LINE_END
@@ -63,6 +70,19 @@ def as_lines(signs: np.ndarray) -> list[str]:
     return signs.tobytes().decode("utf-32-le").split("\n")
 
 
+def number_free(signs: np.ndarray) -> np.ndarray:
+    """``signs`` of :func:`normal_lines` with 0 for any number, so that lines meet whatever
+    their numbers are. Lines that are over a quarter digits keep them: they are only
+    similar if some of their numbers agree."""
+    digit, ends = _digits()[signs], signs == LINE_END
+    line = np.cumsum(ends) - ends
+    digit &= (4 * np.bincount(line, digit) <= np.bincount(line, ~ends))[line]
+    again = digit.copy()
+    again[:1] = False
+    again[1:] &= digit[:-1]
+    return np.where(digit, np.uint32(ZERO), signs)[~again]
+
+
 def _spread(hashes: np.ndarray) -> np.ndarray:
     """Spread every sign over all bits."""
     for _ in range(2):
@@ -203,7 +223,7 @@ def _lines(docs: DataFrame) -> DataFrame:
                 if len(worded):
                     norms = norms.take(worded)
                     digests = [xxhash.xxh3_128_digest(norm) for norm in norms.to_pylist()]
-                    pairs = pair_hashes(signs)
+                    pairs = pair_hashes(number_free(signs))
                     keys = pa.ListArray.from_arrays(pa.array(np.arange(len(worded) + 1, dtype=np.int32) * KEYS), pa.array(line_keys(*pairs).ravel()))
                     prints = pa.array(line_prints(*pairs).view(np.int64))
                     columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), prints, keys, norms]
@@ -217,7 +237,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(row number, doc_id, n_lines, dropped) for each row of ``docs``.
 
-    Lines are the same if their normalised words are, or if their edit
+    Lines are the same if their normalised words, numbers included, are, or if their edit
     similarity is at least ``similarity``. Similar lines are looked for among those that share
     one of ``KEYS`` keys made of two word pairs and whose SimHash fingerprints differ in at
     most ``DISTANCE`` bits. Lines of few words, or with edits in many, can be missed.

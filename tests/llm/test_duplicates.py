@@ -133,7 +133,7 @@ def test_most_edits_is_an_upper_bound():
 
 
 def plain_normal(line: str) -> str:
-    return " ".join(re.sub(r"\d+", "0", re.sub(r"[^\w\s]+|_", " ", line.lower())).split())
+    return " ".join(re.sub(r"[^\w\s]+|_", " ", line.lower()).split())
 
 
 def test_normal_lines():
@@ -148,7 +148,7 @@ def test_line_prints():
     lines = ["a", "", "b a", "a b", " ".join("x" * 700), "x " * 300, "a b c " * 300]
 
     def made(make, text):
-        return make(*line_dedup.pair_hashes(line_dedup.normal_lines(text)))
+        return make(*line_dedup.pair_hashes(line_dedup.number_free(line_dedup.normal_lines(text))))
 
     prints = made(line_dedup.line_prints, "\n".join(lines))
     assert len(prints) == 6 and prints[1] != prints[2] and prints[3] == prints[4] != prints[0]
@@ -156,16 +156,23 @@ def test_line_prints():
         assert np.concatenate([made(make, line) for line in lines]).tolist() == made(make, "\n".join(lines)).tolist()
 
 
+def test_number_free():
+    lines = ["", "page 12 of the report 3", "2019 41 7", "1987 3 900", "a", "", "٤٢ words in one line"]
+    free = line_dedup.as_lines(line_dedup.number_free(line_dedup.normal_lines("\n".join(lines))))
+    assert free == ["", "page 0 of the report 0", "2019 41 7", "1987 3 900", "a", "", "0 words in one line"]
+
+
 def test_repeated_lines(spark):
     rng = random.Random(9)
     base = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(rng.randint(12, 50))) for _ in range(30)]
     near = [line.replace(line.split()[3], "zz", 1) for line in base[:15]]
-    pool = base + near + ["", "---", "Page 7", "page 12!", base[0].upper()]
+    pool = base + near + ["", "---", "Page 7", "page 12!", "2019 41 7", "1987 3 900", "2019 | 41 | 7", base[0].upper()]
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randint(1, 8))) for _ in range(60)] + [None, ""]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, line string").repartition(4)
 
     norms = {plain_normal(line) for text in texts for line in (text or "").split("\n")} - {""}
     root = roots(norms, lambda a, b: line_dedup.similar(a, b, 0.8))
+    assert root["2019 41 7"] != root["1987 3 900"]
     assert len(set(root.values())) < len(root)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
