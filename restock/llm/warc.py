@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from restock.session import ship_package
 
-# Parts of a page that are no text, then tags that end a line, then any other tag.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Parts of a page that are no text, then tags that end a line, then any other tag. The head is
+# left out element by element, as its end tag may be missing.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAK = re.compile(r"</?(?:p|br|div|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 GAPS = re.compile(r"[^\S\n]+")

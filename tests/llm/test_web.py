@@ -119,4 +119,6 @@ def test_derived_records(spark, tmp_path):
 def test_page_text_of_odd_pages():
     assert warc.page_text(None) == warc.page_text("") == warc.page_text("<script>never closed") == ""
     assert warc.page_text("<p>a<p>b&nbsp;&copy;") == "a\nb ©"
+    for start in ("<body>", "<p>", ""):
+        assert warc.page_text(f"<html><head><meta charset=x><title>t</title><style>p {{}}</style>{start}shown <b>text</b>") == "shown text"
     assert F.lit(1) is not None
