@@ -89,16 +89,14 @@ def lexical(urls: DataFrame) -> DataFrame:
     })
 
 
-def _suffix_statistics(labelled: DataFrame, column: str) -> DataFrame:
-    """Share of the labelled urls, and smoothed share of blocked ones, for each suffix.
-
-    At most one row for each training url, so the table is small enough to broadcast.
-    """
-    total = labelled.agg(F.count("*").alias("all"), F.avg("label").alias("rate")).first()
-    return labelled.groupBy(column).agg(
-        (F.count("*") / max(total["all"], 1)).alias(f"{column}_share"),
-        ((F.sum("label") + 5 * (total["rate"] or 0.0)) / (F.count("*") + 5)).alias(f"{column}_blocked"),
+def _suffix_statistics(labelled: DataFrame, column: str, count: int, rate: float) -> DataFrame:
+    """Share of all ``count`` labelled urls, and share of blocked ones smoothed by their mean
+    ``rate``, for each suffix."""
+    found = labelled.groupBy(column).agg(
+        (F.count("*") / count).alias(f"{column}_share"),
+        ((F.sum("label") + 5 * rate) / (F.count("*") + 5)).alias(f"{column}_blocked"),
     )
+    return materialize(found, f"{column}-labels")
 
 
 def judge(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None, training_urls: int = TRAINING_URLS) -> DataFrame:
@@ -122,17 +120,19 @@ def judge(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None
     else:
         known = parsed(labelled.select("url", F.col("label").cast("double").alias("label")))
 
-    sample = materialize(lexical(known.where(hashed_share(F.col("url")) < training_urls / max(known.count(), 1))), "labelled-urls")
+    count, rate = known.agg(F.count("*"), F.avg("label")).first()
+    sample = materialize(lexical(known.where(hashed_share(F.col("url")) < training_urls / max(count, 1))), "labelled-urls")
     kinds = [row[0] for row in sample.select("label").distinct().collect()]  # at most 0 and 1
     if len(kinds) < 2:
         scored = ruled.withColumn("risk", F.lit(kinds[0] if kinds else 0.0))
     else:
-        statistics = [_suffix_statistics(sample, column) for column in ("suffix", "site")]
+        statistics = [_suffix_statistics(lexical(known), column, count, rate) for column in ("suffix", "site")]
+        unseen = {f"{column}_{kind}": value for column in ("suffix", "site") for kind, value in (("share", 0.0), ("blocked", rate))}
 
         def complete(urls: DataFrame) -> DataFrame:
             for table, column in zip(statistics, ("suffix", "site")):
-                urls = urls.join(F.broadcast(table), column, "left")
-            return VectorAssembler(inputCols=[*LEXICAL, *SUFFIX], outputCol="features").transform(urls.fillna(0.0, list(SUFFIX)))
+                urls = urls.join(table, column, "left")
+            return VectorAssembler(inputCols=[*LEXICAL, *SUFFIX], outputCol="features").transform(urls.fillna(unseen))
 
         trees = GBTClassifier(labelCol="label", maxDepth=4, maxIter=12, stepSize=0.3, seed=7)
         model = trees.fit(complete(sample).select("label", "features"))

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 
 import pytest
@@ -46,6 +47,15 @@ def test_trees_tell_unseen_urls_apart(spark):
     assert sum(found[i] == ("block" if i < 40 else "allow") for i in range(80)) >= 76
 
 
+def test_site_statistics_cover_urls_outside_the_sample(spark):
+    """Made-up urls that only their site tells apart, with most sites not drawn for training."""
+    blocked = [random.Random(i).random() < 0.5 for i in range(400)]
+    labelled = spark.createDataFrame([(f"http://s{i:03}.net/{n}", int(b)) for i, b in enumerate(blocked) for n in range(3)], "url string, label int")
+    pages = spark.createDataFrame([(i, f"http://s{i:03}.net/7") for i in range(400)], "page_id bigint, url string")
+    found = {r["page_id"]: r["verdict"] == "block" for r in urls.judge(pages, [], labelled, training_urls=200).collect()}
+    assert sum(found[i] == b for i, b in enumerate(blocked)) >= 380
+
+
 def test_urls_without_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (None, None)], "page_id bigint, url string")
     assert {r["verdict"] for r in urls.judge(pages, RULES).collect()} == {"allow"}
