@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import chat, decontaminate, exact_dedup, language, line_dedup, mixing, pii, simhash, urls
+from restock.llm import chat, decontaminate, exact_dedup, filter_audit, language, learned_partitions, line_dedup, mixing, pii, simhash, source_divergence, urls
+from restock.llm.filter_audit import FILTER_AUDIT_SQL as FILTER_AUDIT_SQL
 from restock.llm.shared import read
+from restock.llm.source_divergence import SOURCE_DIVERGENCE_SQL as SOURCE_DIVERGENCE_SQL
 
 URL_RULES = [
     urls.Rule("org/", allow=True),
@@ -104,3 +106,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language.predicted(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from every source, alone and after others."""
+    return filter_audit.audit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that mark each."""
+    return source_divergence.divergence(read(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest neighbours of every hundredth vector."""
+    return learned_partitions.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
