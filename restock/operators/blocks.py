@@ -66,3 +66,34 @@ def tiled(
         return fn(lpdf, rpdf)
 
     return lhs.groupBy("_lb", "_rb").cogroup(rhs.groupBy("_lb", "_rb")).applyInPandas(run, schema)
+
+
+def matched(
+    left: DataFrame,
+    right: DataFrame,
+    part: str,
+    key: str,
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: T.StructType,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Apply ``fn`` to the rows of both sides that have the same ``part``.
+
+    The number of parts is small. A part with more than ``block_rows`` rows on a side is dealt over
+    several tiles by a hash of ``key``, and each of them meets all tiles of the other side.
+    """
+    spark = left.sparkSession
+    ship_package(spark)
+    sizes = [{r[part]: -(-r["count"] // block_rows) for r in side.groupBy(part).count().collect()} for side in (left, right)]
+    both = [(p, sizes[0][p], sizes[1][p]) for p in sizes[0] if p in sizes[1]]
+    tiles = F.broadcast(spark.createDataFrame(both, f"{part} int, _lt int, _rt int"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.select(*side.columns).join(tiles, part).withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        return empty_frame(schema) if lpdf.empty or rpdf.empty else fn(lpdf, rpdf)
+
+    tile = (part, "_lt", "_rt")
+    return dealt(left, "_lt", "_rt").groupBy(*tile).cogroup(dealt(right, "_rt", "_lt").groupBy(*tile)).applyInPandas(run, schema)

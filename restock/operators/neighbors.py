@@ -6,15 +6,17 @@ With one-hot blocks the dot product is the numeric dot product plus the number o
 equal attributes, and the squared norm is the numeric one plus 5, so vectors are
 never materialised in one-hot form.
 
-Exact search compares all pairs in tiles (:mod:`restock.operators.blocks`) and
-keeps a local top-k per tile; a window over (customer) then merges at most
-(k-1)·B candidates per customer. The cost is quadratic in customers: for very
+Exact search puts customers in cells around sampled ones (:class:`Cells`), compares
+each customer with its own cell, and then only with cells whose distance bound lets them
+hold a nearer one. How many those are depends on how clustered the profiles are; for very
 large customer counts :func:`knn_neighbors_approx` bounds the work per customer.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restock.operators.blocks import DEFAULT_BLOCK_ROWS, block_count, tiled
+from restock.operators.blocks import DEFAULT_BLOCK_ROWS, matched, tiled
 from restock.schema import PROFILE_CATEGORICAL, PROFILE_NUMERIC
-from restock.session import ship_package
+from restock.session import materialize, ship_package
 
 NUM = [f"x{i}" for i in range(len(PROFILE_NUMERIC))]
 CAT = [f"c{i}" for i in range(len(PROFILE_CATEGORICAL) + 1)]
@@ -88,45 +90,124 @@ def cosine_distances(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
 
 def top_k_rows(dist: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray, keep: int):
     """Per left row, the ``keep`` nearest right rows by (distance, id), itself excluded."""
-    dist = dist.copy()
-    dist[left_ids[:, None] == right_ids[None, :]] = np.inf
-    n_right = dist.shape[1]
-    kk = min(keep, n_right)
-    out_l, out_r, out_d = [], [], []
-    if kk <= 0:
-        return np.array(out_l, dtype=np.int64), np.array(out_r, dtype=np.int64), np.array(out_d)
-    kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-    for i in range(dist.shape[0]):
-        cand = np.nonzero(dist[i] <= kth[i])[0]
-        cand = cand[np.isfinite(dist[i, cand])]
-        order = np.lexsort((right_ids[cand], dist[i, cand]))[:kk]
-        chosen = cand[order]
-        out_l.append(np.full(len(chosen), left_ids[i], dtype=np.int64))
-        out_r.append(right_ids[chosen])
-        out_d.append(dist[i, chosen])
-    if not out_l:
+    dist = np.where(left_ids[:, None] == right_ids[None, :], np.inf, dist)
+    kk = min(keep, dist.shape[1])
+    if kk <= 0 or not len(left_ids):
         return np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([])
-    return np.concatenate(out_l), np.concatenate(out_r), np.concatenate(out_d)
+    kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1 : kk]
+    row, col = np.nonzero((dist <= kth) & np.isfinite(dist))
+    order = np.lexsort((right_ids[col], dist[row, col], row))
+    row, col = row[order], col[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    row, col = row[place < kk], col[place < kk]
+    return left_ids[row], right_ids[col], dist[row, col]
+
+
+#: Rows of a tile whose distances are held at once.
+STRIP = 512
 
 
 def _knn_tile(keep: int):
     def fn(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        lid = left["cliente_id"].to_numpy(dtype=np.int64)
         rid = right["cliente_id"].to_numpy(dtype=np.int64)
-        li, ri, d = top_k_rows(cosine_distances(left, right), lid, rid, keep)
-        seg = dict(zip(lid.tolist(), left["segmento"].astype("int64").tolist()))
-        return pd.DataFrame(
-            {
-                "cliente_id": li,
-                "segmento": np.array([seg[v] for v in li.tolist()], dtype=np.int32),
-                "vecino_id": ri,
-                "distancia": d.astype(np.float64),
-            }
-        )
+        found = []
+        for at in range(0, len(left), STRIP):
+            strip = left.iloc[at : at + STRIP]
+            lid = strip["cliente_id"].to_numpy(dtype=np.int64)
+            li, ri, d = top_k_rows(cosine_distances(strip, right), lid, rid, keep)
+            segment = pd.Series(strip["segmento"].to_numpy(dtype=np.int32), index=lid)
+            segment = segment[~segment.index.duplicated()]
+            found.append(pd.DataFrame({"cliente_id": li, "segmento": segment.reindex(li).to_numpy(dtype=np.int32), "vecino_id": ri, "distancia": d}))
+        return pd.concat(found, ignore_index=True)
 
     return fn
 
 
+#: Cells of the neighbour search at most.
+MOST_CELLS = 1024
+
+
+@dataclass
+class Cells:
+    """Customers by the most similar of some sampled ones, the pivot of their cell.
+
+    The length of the line between two vectors of length 1, sqrt(2 x cosine distance), obeys
+    the triangle inequality. So the reach of a cell around its pivot says how near any of its
+    customers can be to a given one, and cells that are too far are skipped.
+    """
+
+    pivots: pd.DataFrame
+    sizes: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
+
+    @classmethod
+    def build(cls, vectors: DataFrame, count: int) -> tuple["Cells", DataFrame]:
+        """Cells around ``count`` customers drawn by a hash of their id, and ``vectors`` with their cell."""
+        ship_package(vectors.sparkSession)
+        pivots = vectors.orderBy(F.xxhash64("cliente_id"), "cliente_id").limit(count).toPandas()
+
+        def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                lines = line_lengths(frame, pivots)
+                nearest = lines.argmin(axis=1)
+                yield frame.assign(celda=nearest.astype(np.int32), radio=lines[np.arange(len(frame)), nearest])
+
+        schema = T.StructType([*vectors.schema.fields, T.StructField("celda", T.IntegerType()), T.StructField("radio", T.DoubleType())])
+        rows = materialize(vectors.mapInPandas(place, schema), "customer-cells")
+        sizes, inner, outer = np.zeros(len(pivots), np.int64), np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
+        for r in rows.groupBy("celda").agg(F.count("*").alias("n"), F.min("radio").alias("inner"), F.max("radio").alias("outer")).collect():
+            sizes[r["celda"]], inner[r["celda"]], outer[r["celda"]] = r["n"], r["inner"], r["outer"]
+        return cls(pivots, sizes, inner, outer), rows.drop("radio")
+
+    def home(self, queries: DataFrame, keep: int) -> DataFrame:
+        """Each query with the cells nearest to it that hold over ``keep`` customers together."""
+
+        def choose(lines: np.ndarray, frame: pd.DataFrame) -> np.ndarray:
+            return self._home(lines, keep)
+
+        return self._routed(queries, choose)
+
+    def others(self, queries: DataFrame, keep: int) -> DataFrame:
+        """Each query with the further cells that may hold a customer within its distance ``hasta``."""
+
+        def choose(lines: np.ndarray, frame: pd.DataFrame) -> np.ndarray:
+            least = np.maximum(lines - self.outer, self.inner - lines)
+            # The margin covers rounding; a null distance means that too few were found.
+            reach = np.sqrt(2 * frame["hasta"].fillna(np.inf).clip(lower=0).to_numpy())[:, None] + 1e-7
+            return (least <= reach) & (self.sizes > 0) & ~self._home(lines, keep)
+
+        return self._routed(queries, choose).drop("hasta")
+
+    def _home(self, lines: np.ndarray, keep: int) -> np.ndarray:
+        order = np.argsort(lines, axis=1, kind="stable")
+        held = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        chosen = np.zeros(lines.shape, bool)
+        np.put_along_axis(chosen, order, held <= keep, axis=1)
+        return chosen & (self.sizes > 0)
+
+    def _routed(self, queries: DataFrame, choose: Callable[[np.ndarray, pd.DataFrame], np.ndarray]) -> DataFrame:
+        pivots = self.pivots
+
+        def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                row, cell = np.nonzero(choose(line_lengths(frame, pivots), frame))
+                yield frame.iloc[row].assign(celda=cell.astype(np.int32))
+
+        schema = T.StructType([*queries.schema.fields, T.StructField("celda", T.IntegerType())])
+        return materialize(queries.mapInPandas(route, schema), "cells-to-search")
+
+
+def line_lengths(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Length of the straight line between the vectors of two blocks, scaled to length 1."""
+    return np.sqrt(2 * np.maximum(cosine_distances(left, right), 0))
+
+
+def _ranked(pairs: DataFrame, keep: int) -> DataFrame:
+    w = Window.partitionBy("cliente_id").orderBy("distancia", "vecino_id")
+    return pairs.withColumn("rango", F.row_number().over(w).cast("int")).where(F.col("rango") <= keep).select(*OUTPUT_COLUMNS)
+
+
 def nearest_pairs(
     spark: SparkSession,
     vectors: DataFrame,
@@ -137,18 +218,22 @@ def nearest_pairs(
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """For each vector of ``vectors``, its ``keep`` nearest others among ``right``
-    (default: the same vectors), ranked 1..keep by (distance, id)."""
+    (default: the same vectors), ranked 1..keep by (distance, id).
+
+    Up to ``block_rows`` customers are one tile. More are put in cells: a customer is first
+    compared with the nearest cells, then with those that may still hold a nearer one.
+    """
     right = vectors if right is None else right
     if n is None:
         n = right.count()
-    blocks = block_count(spark, n, block_rows)
-    local = tiled(vectors, right, "cliente_id", blocks, _knn_tile(keep), PAIR_SCHEMA)
-    w = Window.partitionBy("cliente_id").orderBy("distancia", "vecino_id")
-    return (
-        local.withColumn("rango", F.row_number().over(w).cast("int"))
-        .where(F.col("rango") <= keep)
-        .select(*OUTPUT_COLUMNS)
-    )
+    if n <= block_rows or keep <= 0:
+        return _ranked(tiled(vectors, right, "cliente_id", 1, _knn_tile(keep), PAIR_SCHEMA), keep)
+    cells, placed = Cells.build(right, min(MOST_CELLS, max(16, 4 * n // block_rows)))
+    near = materialize(matched(cells.home(vectors, keep), placed, "celda", "cliente_id", _knn_tile(keep), PAIR_SCHEMA, block_rows), "near-customers")
+    reach = _ranked(near, keep).where(F.col("rango") == keep).select("cliente_id", F.col("distancia").alias("hasta"))
+    routes = cells.others(vectors.join(reach, "cliente_id", "left"), keep)
+    more = matched(routes, placed, "celda", "cliente_id", _knn_tile(keep), PAIR_SCHEMA, block_rows)
+    return _ranked(near.unionByName(more), keep)
 
 
 def knn_neighbors(spark: SparkSession, vectors: DataFrame, k: int, **kw) -> DataFrame:
@@ -222,23 +307,6 @@ def _signature(table: int, bits: int, weights: np.ndarray) -> F.Column:
     return sig
 
 
-def _group_top_k(keep: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["cliente_id"].to_numpy(dtype=np.int64)
-        li, ri, d = top_k_rows(cosine_distances(pdf, pdf), ids, ids, keep)
-        seg = dict(zip(ids.tolist(), pdf["segmento"].astype("int64").tolist()))
-        return pd.DataFrame(
-            {
-                "cliente_id": li,
-                "segmento": np.array([seg[v] for v in li.tolist()], dtype=np.int32),
-                "vecino_id": ri,
-                "distancia": d.astype(np.float64),
-            }
-        )
-
-    return fn
-
-
 def knn_neighbors_approx(
     spark: SparkSession,
     vectors: DataFrame,
@@ -271,17 +339,9 @@ def knn_neighbors_approx(
             )
         ).alias("_g"),
     ).select("*", F.col("_g.t").alias("_t"), F.col("_g.b").alias("_b")).drop("_g")
-    sizes = {(r["_t"], r["_b"]): r["count"] for r in keyed.groupBy("_t", "_b").count().collect()}
-    split = F.create_map(
-        *[x for (t, b), c in sizes.items() for x in (F.lit(f"{t}:{b}"), F.lit(max(1, math.ceil(c / group_rows))))]
-    )
-    parts = split[F.concat_ws(":", F.col("_t").cast("string"), F.col("_b").cast("string"))]
-    grouped = keyed.withColumn("_s", F.pmod(F.xxhash64("cliente_id", F.lit(seed + 1)), parts))
-    local = grouped.groupBy("_t", "_b", "_s").applyInPandas(_group_top_k(keep), PAIR_SCHEMA)
+    parts = keyed.groupBy("_t", "_b").agg(F.ceil(F.count("*") / group_rows).alias("_parts"))
+    grouped = keyed.join(parts, ["_t", "_b"]).withColumn("_s", F.pmod(F.xxhash64("cliente_id", F.lit(seed + 1)), F.col("_parts"))).drop("_parts")
+    tile = _knn_tile(keep)
+    local = grouped.groupBy("_t", "_b", "_s").applyInPandas(lambda group: tile(group, group), PAIR_SCHEMA)
     best = local.groupBy("cliente_id", "segmento", "vecino_id").agg(F.min("distancia").alias("distancia"))
-    w = Window.partitionBy("cliente_id").orderBy("distancia", "vecino_id")
-    return (
-        best.withColumn("rango", F.row_number().over(w).cast("int"))
-        .where(F.col("rango") <= keep)
-        .select(*OUTPUT_COLUMNS)
-    )
+    return _ranked(best, keep)

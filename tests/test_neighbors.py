@@ -27,6 +27,32 @@ def test_tiled_search_equals_brute_force(spark, small_dir):
     assert by_customer == want
 
 
+def _made_up_vectors(spark, groups, each, spread):
+    """Profiles made up for the test: groups of customers with like habits and attributes."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for g in range(groups):
+        centre = rng.normal(size=5) * 3
+        for i in range(each):
+            numbers = (centre + rng.normal(size=5) * spread).tolist() if i else [0.0] * 5
+            rows.append((g * each + i, g, *numbers, *[f"{c}{g % (c + 3)}" for c in range(5)]))
+    return spark.createDataFrame(rows, ["cliente_id", "segmento", *nb.NUM, *nb.CAT]).withColumn("segmento", F.col("segmento").cast("int")).repartition(4)
+
+
+def test_far_cells_are_skipped(spark):
+    vectors = _made_up_vectors(spark, 40, 25, 0.1).cache()
+    got = nb.nearest_pairs(spark, vectors, 4, block_rows=50).collect()
+    by_customer = {}
+    for r in sorted(got, key=lambda r: (r["cliente_id"], r["rango"])):
+        by_customer.setdefault(r["cliente_id"], []).append(r["vecino_id"])
+    assert by_customer == _brute_force(vectors.toPandas(), 4)
+
+    cells, _ = nb.Cells.build(vectors, 80)
+    reach = spark.createDataFrame([(r["cliente_id"], r["distancia"]) for r in got if r["rango"] == 4], "cliente_id bigint, hasta double")
+    searched = cells.home(vectors, 4).count() + cells.others(vectors.join(reach, "cliente_id", "left"), 4).count()
+    assert searched < 0.2 * vectors.count() * (cells.sizes > 0).sum()
+
+
 def test_approximate_search_recall_and_row_counts(spark, sf01_dir):
     vectors = SalesData(spark, sf01_dir).vectors(None).cache()
     k = 5
