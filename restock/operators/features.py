@@ -1,8 +1,8 @@
 """Purchase-behaviour features of the clean history.
 
-Line features are computed with windows partitioned by (customer, product): the
-partitions are bounded by one pair's lines, so a very large account spreads over
-as many tasks as it has products. Per-customer totals are plain aggregations
+Line features are computed with windows partitioned by (customer, product), so a very
+large account spreads over as many tasks as it has products, and a pair with very many
+lines over slices of time. Per-customer totals are plain aggregations
 (partial aggregation before the shuffle) joined back by customer; AQE splits a
 skewed customer partition in that join.
 """
@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions import floor_days, weekday_monday0
 from restock.schema import HISTORY_COLUMNS, SLIM_COLUMNS, ord_cols
+from restock.session import materialize
 
 PAIR = ["cliente_id", "producto_id"]
 
@@ -25,8 +26,8 @@ PAIR = ["cliente_id", "producto_id"]
 POSITION = "_pos"
 
 
-def _pair_window():
-    return Window.partitionBy(*PAIR).orderBy(*ord_cols())
+#: Lines of a pair up to which one task works on its whole history.
+SLICE_ROWS = 1_000_000
 
 
 def max_sale_micros(history: DataFrame) -> int | None:
@@ -40,35 +41,80 @@ def micros_literal(micros: int | None) -> F.Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def line_features(clean: DataFrame, max_micros: int | None = None) -> DataFrame:
+def line_features(clean: DataFrame, max_micros: int | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add the per-line features computed within each (customer, product) in ORD.
 
     fecha_anterior, dias_entre_compras (floored whole days, 0 on the first line),
     promedio_historico (pair mean), promedio_ultimas_3 (mean of this and up to two
     previous lines), dias_desde_ultima_compra (pair's last sale to the history's
     last sale), dia_semana (Monday = 0) and mes.
+
+    The history of a pair with over ``slice_rows`` lines is cut into slices of time, each
+    for a task of its own: see :func:`_sliced`.
     """
     if max_micros is None:
         max_micros = max_sale_micros(clean)
-    w = _pair_window()
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    w_last3 = w.rowsBetween(-2, 0)
+    whole = Window.partitionBy(*PAIR)
+    ordinary = clean.select(*HISTORY_COLUMNS)
+    pairs = clean.groupBy(*PAIR).agg(
+        F.count("*").alias("_n"), F.avg("cantidad_vendida").alias("_media"), F.max("fecha_venta").alias("_ultima")
+    )
+    large = pairs.where(F.col("_n") > slice_rows)
+    if large.isEmpty():
+        return _with_features(ordinary, PAIR, F.avg("cantidad_vendida").over(whole), F.max("fecha_venta").over(whole), max_micros)
+    large = materialize(large, "large-pairs")
+    few = _with_features(
+        ordinary.join(large, PAIR, "left_anti"), PAIR, F.avg("cantidad_vendida").over(whole), F.max("fecha_venta").over(whole), max_micros
+    )
+    lines = _sliced(ordinary.join(large, PAIR), slice_rows)
+    many = _with_features(lines, [*PAIR, "_tramo"], F.col("_media"), F.col("_ultima"), max_micros, ["_tramo", "_previa"])
+    # A slice comes after all lines of earlier ones.
+    position = F.shiftleft(F.col("_tramo").cast("bigint"), 40) + F.col(POSITION)
+    return few.unionByName(many.where(~F.col("_previa")).withColumn(POSITION, position).drop("_tramo", "_previa"))
+
+
+def _with_features(lines: DataFrame, group: list[str], mean: Column, latest: Column, max_micros: int | None, more: list[str] | None = None) -> DataFrame:
+    """``lines`` with their features, previous lines being those of the same ``group``."""
+    w = Window.partitionBy(*group).orderBy(*ord_cols())
     prev = F.lag("fecha_venta").over(w)
-    return clean.select(
+    return lines.select(
         *HISTORY_COLUMNS,
+        *(more or []),
         prev.alias("fecha_anterior"),
         F.coalesce(floor_days(F.col("fecha_venta"), prev), F.lit(0)).alias("dias_entre_compras"),
-        F.avg("cantidad_vendida").over(w_all).alias("promedio_historico"),
-        F.avg("cantidad_vendida").over(w_last3).alias("promedio_ultimas_3"),
-        floor_days(micros_literal(max_micros), F.max("fecha_venta").over(w_all)).alias(
-            "dias_desde_ultima_compra"
-        ),
+        mean.alias("promedio_historico"),
+        F.avg("cantidad_vendida").over(w.rowsBetween(-2, 0)).alias("promedio_ultimas_3"),
+        floor_days(micros_literal(max_micros), latest).alias("dias_desde_ultima_compra"),
         weekday_monday0(F.col("fecha_venta")).alias("dia_semana"),
         F.month("fecha_venta").cast("int").alias("mes"),
         F.row_number().over(w).alias(POSITION),
     )
 
 
+def _sliced(lines: DataFrame, slice_rows: int) -> DataFrame:
+    """``lines`` of large pairs with the slice of time each is in (_tramo).
+
+    The two lines before a slice are repeated in it, marked _previa, as all that its own
+    lines need of the past. Lines of one instant stay in one slice.
+    """
+    moment = F.unix_micros("fecha_venta")
+    parts = F.ceil(F.max("_n") / slice_rows).cast("int")
+    bounds = lines.groupBy(*PAIR).agg(F.percentile_approx(moment, [i / 100 for i in range(1, 100)], 1000).alias("_cortes"), parts.alias("_partes"))
+    every = F.greatest(F.lit(1), F.floor(F.lit(100) / F.col("_partes"))).cast("int")
+    chosen = materialize(bounds.withColumn("_cortes", F.array_distinct(F.filter("_cortes", lambda cut, i: (i + 1) % every == 0))), "slice-bounds")
+    placed = lines.join(chosen, PAIR).withColumn("_tramo", F.size(F.filter("_cortes", lambda cut: cut < moment))).drop("_cortes", "_partes")
+    placed = materialize(placed, "sliced-lines")
+
+    from_end = Window.partitionBy(*PAIR, "_tramo").orderBy(*ord_cols(descending=True))
+    ends = placed.withColumn("_final", F.row_number().over(from_end)).where(F.col("_final") <= 2)
+    along = Window.partitionBy(*PAIR).orderBy("_tramo", F.desc("_final"))
+    one, two = (F.lead("_tramo", i).over(along) for i in (1, 2))
+    # Of the ends in a row, the two before the first one of a slice are those it needs.
+    needed = ends.withColumn("_para", F.array_compact(F.array(F.when(one != F.col("_tramo"), one), F.when(two != one, two))))
+    carried = needed.withColumn("_tramo", F.explode("_para")).drop("_para", "_final")
+    return placed.withColumn("_previa", F.lit(False)).unionByName(carried.withColumn("_previa", F.lit(True)))
+
+
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per customer: distinct products, total quantity, mean gap (zeros included), lines."""
     return lines.groupBy("cliente_id").agg(

@@ -22,6 +22,7 @@ SEED = 42
 SUMS_SCHEMA = T.StructType(
     [
         T.StructField("cliente_id", T.LongType()),
+        T.StructField("etiqueta", T.StringType()),
         T.StructField("segmento", T.IntegerType()),
         T.StructField("otro", T.IntegerType()),
         T.StructField("suma", T.DoubleType()),
@@ -64,51 +65,54 @@ def first_customers_as_centres(scaled: DataFrame, count: int = 4) -> list[list[f
     return [[float(r[c]) for c in PROFILE_NUMERIC] for r in rows]
 
 
-def _silhouette_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    d = euclidean_distances(left, right, PROFILE_NUMERIC)
-    lid = left["cliente_id"].to_numpy(dtype=np.int64)
-    rid = right["cliente_id"].to_numpy(dtype=np.int64)
-    not_self = lid[:, None] != rid[None, :]
-    rseg = right["segmento"].to_numpy(dtype=np.int64)
-    out = []
-    for s in np.unique(rseg):
-        cols = rseg == s
-        mask = not_self[:, cols]
-        sums = np.where(mask, d[:, cols], 0.0).sum(axis=1)
-        counts = mask.sum(axis=1)
-        out.append(
-            pd.DataFrame(
-                {
-                    "cliente_id": lid,
-                    "segmento": left["segmento"].to_numpy(dtype=np.int32),
-                    "otro": np.full(len(lid), s, dtype=np.int32),
-                    "suma": sums,
-                    "n": counts.astype(np.int64),
-                }
+def _silhouette_tile(labels: list[str]):
+    def fn(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        d = euclidean_distances(left, right, PROFILE_NUMERIC)
+        lid = left["cliente_id"].to_numpy(dtype=np.int64)
+        itself = np.isin(lid, right["cliente_id"])
+        out = []
+        for label in labels:
+            used, code = np.unique(right[label], return_inverse=True)
+            member = (code[:, None] == np.arange(len(used))).astype(np.float64)
+            own = left[label].to_numpy(dtype=np.int32)
+            # A customer is at distance 0 from itself, so only the counts need to leave it out.
+            counts = member.sum(axis=0) - (itself[:, None] & (own[:, None] == used))
+            out.append(
+                pd.DataFrame(
+                    {
+                        "cliente_id": np.repeat(lid, len(used)),
+                        "etiqueta": label,
+                        "segmento": np.repeat(own, len(used)),
+                        "otro": np.tile(used.astype(np.int32), len(lid)),
+                        "suma": (d @ member).ravel(),
+                        "n": counts.astype(np.int64).ravel(),
+                    }
+                )
             )
-        )
-    return pd.concat(out, ignore_index=True)
+        return pd.concat(out, ignore_index=True)
 
+    return fn
 
-def silhouette(
-    spark: SparkSession, points: DataFrame, *, n: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
+
+def silhouettes(
+    spark: SparkSession, points: DataFrame, labels: list[str], *, n: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Mean silhouette (plain Euclidean, exact) of labelled points; one row (k, silhouette).
+    """Mean silhouette (plain Euclidean, exact) for each column of ``labels``: (etiqueta, k, silhouette).
 
-    ``points`` has cliente_id, segmento and the five scaled numerics. Distance sums
-    per (customer, other segment) are built tile by tile and then aggregated, so no
-    task holds more than two blocks.
+    ``points`` has cliente_id, the label columns and the five scaled numerics. Distances are
+    measured once for all labelings, tile by tile, and only their sums per (customer, other
+    segment) leave a tile, so no task holds more than two blocks.
     """
     if n is None:
         n = points.count()
     blocks = block_count(spark, n, block_rows)
-    pts = points.select("cliente_id", F.col("segmento").cast("int").alias("segmento"), *PROFILE_NUMERIC)
+    pts = points.select("cliente_id", *[F.col(c).cast("int").alias(c) for c in labels], *PROFILE_NUMERIC)
     sums = (
-        tiled(pts, pts, "cliente_id", blocks, _silhouette_tile, SUMS_SCHEMA)
-        .groupBy("cliente_id", "segmento", "otro")
+        tiled(pts, pts, "cliente_id", blocks, _silhouette_tile(labels), SUMS_SCHEMA)
+        .groupBy("cliente_id", "etiqueta", "segmento", "otro")
         .agg(F.sum("suma").alias("suma"), F.sum("n").alias("n"))
     )
-    per_point = sums.groupBy("cliente_id", "segmento").agg(
+    per_point = sums.groupBy("cliente_id", "etiqueta", "segmento").agg(
         F.max(F.when(F.col("otro") == F.col("segmento"), F.col("n"))).alias("n_propio"),
         F.max(F.when(F.col("otro") == F.col("segmento"), F.try_divide(F.col("suma"), F.col("n")))).alias("a"),
         F.min(F.when(F.col("otro") != F.col("segmento"), F.try_divide(F.col("suma"), F.col("n")))).alias("b"),
@@ -119,7 +123,12 @@ def silhouette(
         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
     )
     k_expr = F.count_distinct("segmento").cast("int")
-    return per_point.agg(k_expr.alias("k"), F.avg(value).alias("silhouette"))
+    return per_point.groupBy("etiqueta").agg(k_expr.alias("k"), F.avg(value).alias("silhouette"))
+
+
+def silhouette(spark: SparkSession, points: DataFrame, **kw) -> DataFrame:
+    """Mean silhouette of the labels in segmento; one row (k, silhouette)."""
+    return silhouettes(spark, points, ["segmento"], **kw).drop("etiqueta")
 
 
 def check_segments(points: DataFrame) -> int:
@@ -140,10 +149,20 @@ def _assembled(points: DataFrame) -> DataFrame:
 KMEANS_TOL = 1e-6
 
 
+#: Customers in a partition of the fit, about.
+FIT_ROWS = 100_000
+
+
+def _in_order(points: DataFrame) -> DataFrame:
+    """``points`` dealt and sorted by customer alone, so that a fit adds them in the same order
+    however they were stored."""
+    return points.repartition(-(-points.count() // FIT_ROWS) or 1, "cliente_id").sortWithinPartitions("cliente_id")
+
+
 def fit_kmeans(points: DataFrame, k: int, seed: int = SEED, max_iter: int = 300):
     """k-means with the k-means|| start (the distributed k-means++), run to convergence."""
     return KMeans(k=k, seed=seed, initMode="k-means||", maxIter=max_iter, tol=KMEANS_TOL, featuresCol="features").fit(
-        _assembled(points)
+        _assembled(_in_order(points))
     )
 
 
@@ -158,32 +177,23 @@ def kmeans_labels(model, points: DataFrame) -> DataFrame:
 def choose_k(spark: SparkSession, sample_points: DataFrame, k_range=K_RANGE, seed: int = SEED, parallelism: int = 4) -> tuple[int, float]:
     """The k in ``k_range`` whose k-means labels have the highest silhouette (smaller k on ties).
 
-    The candidate fits are independent, so they run as concurrent Spark jobs.
+    The candidate fits are independent, so they run as concurrent Spark jobs; one pass over
+    the distances then rates all of them.
     """
     sample_points = sample_points.select("cliente_id", *PROFILE_NUMERIC).persist(StorageLevel.MEMORY_AND_DISK)
     m = sample_points.count()
     ks = [k for k in k_range if k <= m]
-
-    def score(k: int):
-        model = fit_kmeans(sample_points, k, seed)
-        labels = kmeans_labels(model, sample_points).persist(StorageLevel.MEMORY_AND_DISK)
-        if labels.select("segmento").distinct().count() < 2:
-            return k, None
-        row = silhouette(spark, sample_points.join(labels, "cliente_id"), n=m).first()
-        labels.unpersist()
-        return k, row["silhouette"]
-
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = dict(pool.map(score, ks))
+        models = list(pool.map(lambda k: fit_kmeans(sample_points, k, seed), ks))
+    labelled = _assembled(sample_points)
+    for k, model in zip(ks, models):
+        labelled = model.setPredictionCol(f"k{k}").transform(labelled)
+    found = silhouettes(spark, labelled.drop("features"), [f"k{k}" for k in ks], n=m).where("k > 1").collect() if ks else []
     sample_points.unpersist()
-    best_k, best_s = None, None
-    for k in ks:
-        s = scores.get(k)
-        if s is not None and (best_s is None or s > best_s):
-            best_k, best_s = k, s
-    if best_k is None:
+    if not found:
         raise ValueError("no segmentation with at least two segments exists for these customers")
-    return best_k, best_s
+    best = min(found, key=lambda r: (-r["silhouette"], int(r["etiqueta"][1:])))
+    return int(best["etiqueta"][1:]), best["silhouette"]
 
 
 def kmeans_segments(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:

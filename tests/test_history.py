@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from restock.operators import features
 from restock.plans import history as H
+from restock.plans.context import SalesData
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -20,3 +23,21 @@ CASES = [
 def test_history_jobs_match_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("slice_rows", [3, 40])
+def test_large_pairs_are_sliced(spark, odd_dir, slice_rows):
+    """Slices of a few lines, with many lines of one instant, give the features of whole histories."""
+    clean = SalesData(spark, odd_dir).clean
+    busiest = clean.groupBy("cliente_id").count().orderBy(F.desc("count"), "cliente_id").first()["cliente_id"]
+    clean = clean.where(F.col("cliente_id") <= busiest).withColumn("producto_id", F.when(F.col("cliente_id") == busiest, "P").otherwise(F.col("producto_id"))).cache()
+    whole, sliced = (features.line_features(clean, slice_rows=n) for n in (features.SLICE_ROWS, slice_rows))
+    columns = [c for c in whole.columns if c != features.POSITION]
+
+    def rows(lines):
+        return sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in lines.select(*columns).collect())
+
+    assert rows(sliced) == rows(whole)
+    order = sliced.where(F.col("cliente_id") == busiest).orderBy(features.POSITION).select("fecha_venta").collect()
+    assert order == sorted(order)
+    assert sliced.where(F.col("cliente_id") == busiest).select(F.shiftright(features.POSITION, 40)).distinct().count() > 3

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from restock.operators import segments as seg
 from restock.plans import similarity as S
@@ -43,3 +44,21 @@ def test_silhouette_matches_brute_force(spark, small_dir):
     got = seg.silhouette(spark, data.scaled.join(labels, "cliente_id"), block_rows=32).first()
     assert abs(got["silhouette"] - float(np.mean(values))) < 1e-9
     assert got["k"] == len(set(lab))
+
+
+def test_labels_do_not_depend_on_how_rows_are_stored(spark, small_dir):
+    scaled = SalesData(spark, small_dir).scaled.cache()
+    stored = [scaled.repartition(1).orderBy("cantidad_media").coalesce(1), scaled.repartition(7, "meses_distintos")]
+    labels = [sorted(map(tuple, seg.kmeans_segments(points, 5).collect())) for points in stored]
+    assert labels[0] == labels[1]
+    assert seg.choose_k(spark, stored[0]) == pytest.approx(seg.choose_k(spark, stored[1]))
+
+
+def test_one_pass_rates_all_labelings(spark):
+    rows = [(i, *[float((i * j) % 11) for j in range(1, 6)], i % 2, i % 3) for i in range(60)]
+    points = spark.createDataFrame(rows, ["cliente_id", *PROFILE_NUMERIC, "a", "b"]).cache()
+    found = {r["etiqueta"]: (r["k"], r["silhouette"]) for r in seg.silhouettes(spark, points, ["a", "b"], block_rows=20).collect()}
+    for label in ("a", "b"):
+        alone = seg.silhouette(spark, points.withColumnRenamed(label, "segmento")).first()
+        assert found[label] == pytest.approx((alone["k"], alone["silhouette"]))
+    assert [found[label][0] for label in "ab"] == [2, 3]
