@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions import first_non_null_by
 from restock.operators.features import POSITION, line_features
+from restock.operators.parts import read_parts, write_again, write_parts
 from restock.schema import ORD_COLUMNS, PROFILE_CATEGORICAL, PROFILE_NUMERIC
+from restock.session import materialize
 
 
 def customer_profile(lines: DataFrame) -> DataFrame:
@@ -92,14 +94,33 @@ def constant_segments(profile: DataFrame, segment: int = 0) -> DataFrame:
     return profile.select("cliente_id", F.lit(segment).cast("int").alias("segmento"))
 
 
-def refresh_profiles(stored: DataFrame, history: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Stored profiles with every customer touched by ``new_lines`` recomputed.
+#: Buckets of customers in a stored profile table. A merge rewrites those with changed customers.
+BUCKETS = 64
+BUCKET = "cubo"
+PROFILE_SCHEMA = (
+    "cliente_id bigint, cantidad_media double, promedio_historico_medio double, frecuencia_compra double, productos_distintos bigint, "
+    "meses_distintos bigint, clasificacion_cliente string, sucursal string, ruta_id int, zona_id int"
+)
 
-    ``history`` is the clean history including the new lines. Only the touched
-    customers' lines are re-enriched (gaps and order over their full history);
-    untouched rows are kept as stored and new customers are added.
-    """
+
+def read_profiles(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The stored profile of every customer."""
+    return read_parts(spark, path, BUCKET, PROFILE_SCHEMA, version).drop(BUCKET)
+
+
+def merge_profiles(spark: SparkSession, profiles: DataFrame, path: str) -> None:
+    """Put ``profiles`` into the stored table, in place of older ones of the same customers."""
+    fresh = materialize(profiles.withColumn(BUCKET, F.pmod(F.xxhash64("cliente_id"), F.lit(BUCKETS))), "new-profiles")
+    touched = F.col(BUCKET).isin([r[0] for r in fresh.select(BUCKET).distinct().collect()])
+
+    def merge(base: int) -> None:
+        others = read_parts(spark, path, BUCKET, PROFILE_SCHEMA, base).where(touched).join(fresh, "cliente_id", "left_anti")
+        write_parts(spark, others.unionByName(fresh), path, BUCKET, base, touched)
+
+    write_again(spark, path, merge)
+
+
+def refresh_stored_profiles(spark: SparkSession, path: str, history: DataFrame, new_lines: DataFrame) -> None:
+    """Recompute the stored profiles of the customers in ``new_lines``, from their whole ``history``."""
     touched = new_lines.select("cliente_id").distinct()
-    lines = line_features(history.join(touched, "cliente_id", "left_semi"), 0)
-    fresh = customer_profile(lines)
-    return stored.join(touched, "cliente_id", "left_anti").unionByName(fresh.select(*stored.columns))
+    merge_profiles(spark, customer_profile(line_features(history.join(touched, "cliente_id", "left_semi"), 0)), path)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: sale times are stored as UTC instants and must be
@@ -101,6 +102,33 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def children(spark: SparkSession, path: str) -> list[tuple[str, float]]:
+    """(name, time of the last change in seconds) of the entries directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [(s.getPath().getName(), s.getModificationTime() / 1000) for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def publish(spark: SparkSession, made: str, path: str) -> bool:
+    """Rename the folder ``made`` to ``path``; False if there is one of that name already."""
+    jvm = spark.sparkContext._jvm
+    fs, source = _fs_path(spark, made)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(source, _fs_path(spark, path)[1], no_options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    return True
+
+
+def remove_made(spark: SparkSession, made: str) -> None:
+    """Remove a folder that the caller itself has just written."""
+    fs, p = _fs_path(spark, made)
+    fs.delete(p, True)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,9 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
-from restock.operators import results
+from restock.operators import parts, profile, results
 from restock.plans import jobs
-from restock.session import new_work_dir
+from restock.session import children, new_work_dir
 
 
 def _suggestions(spark, batch, products):
@@ -34,21 +36,53 @@ def test_replaced_batch_holds_exactly_the_new_rows(spark):
 def test_a_stop_before_the_switch_leaves_the_old_rows(spark, monkeypatch):
     store = new_work_dir(spark, "test-results")
     results.append_results(spark, _suggestions(spark, 1, "AB"), store)
-    runs = results._runs
 
-    def stopped(session, path):
+    def stopped(*_):
         raise InterruptedError
 
-    rows = results.with_new_ids(spark, _suggestions(spark, 1, "C"), store)
-    monkeypatch.setattr(results, "_runs", stopped)
-    with pytest.raises(InterruptedError):
-        results.store_rows(spark, rows, store, replaced=1)
-    monkeypatch.setattr(results, "_runs", runs)
+    with monkeypatch.context() as patch:
+        patch.setattr(parts, "publish", stopped)
+        with pytest.raises(InterruptedError):
+            results.replace_batch(spark, _suggestions(spark, 1, "C"), store, 1)
     assert _stored(spark, store) == [(1, "A"), (1, "B")]
     results.replace_batch(spark, _suggestions(spark, 1, "C"), store, 1)
     assert _stored(spark, store) == [(1, "C")]
 
 
+def test_writers_at_once_all_keep_their_rows(spark):
+    store = new_work_dir(spark, "test-results")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda batch: results.append_results(spark, _suggestions(spark, batch, "AB"), store), range(4)))
+    assert _stored(spark, store) == [(batch, product) for batch in range(4) for product in "AB"]
+    assert results.read_store(spark, store).select("id").distinct().count() == 8
+    with pytest.raises(parts.Conflict):
+        results.store_rows(spark, results.with_new_ids(spark, _suggestions(spark, 9, "Z"), store), store, base=1)
+    assert len(children(spark, f"{store}/rows")) == 4
+
+
+def test_replaced_rows_can_be_found_after_a_while(spark):
+    store = new_work_dir(spark, "test-results")
+    for product in "ABC":
+        results.replace_batch(spark, _suggestions(spark, 1, product), store, 1)
+    assert parts.replaced_folders(spark, store, results.BATCH, days=1) == []
+    old = parts.replaced_folders(spark, store, results.BATCH, days=0)
+    assert len(old) == 2
+    assert {r["producto_id"] for path in old for r in spark.read.parquet(path).collect()} == {"A", "B"}
+
+
+def test_merged_profiles(spark):
+    path = new_work_dir(spark, "test-profiles")
+
+    def profiles(ids, mean):
+        return spark.createDataFrame([(i, mean, 1.0, 1.0, 1, 1, "x", None, 1, 2) for i in ids], profile.PROFILE_SCHEMA)
+
+    profile.merge_profiles(spark, profiles(range(100), 1.0), path)
+    profile.merge_profiles(spark, profiles([5, 200], 2.0), path)
+    profile.merge_profiles(spark, profiles([], 3.0), path)
+    stored = {r["cliente_id"]: r["cantidad_media"] for r in profile.read_profiles(spark, path).collect()}
+    assert stored == {i: 2.0 if i in (5, 200) else 1.0 for i in [*range(100), 200]}
+
+
 def test_state_of_a_batch_is_that_of_its_latest_run(spark):
     log = spark.createDataFrame(
         [(1, "2025-01-01", "generando"), (1, "2025-01-01", "fallido"), (1, "2025-01-02", "generando"), (1, "2025-01-02", "completado"), (2, "2025-01-02", "generando")],
