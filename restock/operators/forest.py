@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from restock.session import ship_package
 
-#: Rows a tree is drawn from, on average; larger data is split into parts of this size.
+#: Rows a tree is drawn from, on average; more where there would be more parts than trees.
 PART_ROWS = 10_000
 #: Tasks that share the trees of one forest.
 TREE_GROUPS = 50
@@ -128,9 +128,10 @@ def grow_many(x: np.ndarray, y: np.ndarray, trees: int, limits: TreeLimits, seed
     return [grow(codes, edges, y, limits, rng) for _ in range(trees)]
 
 
-def _parted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``rows`` with the number of the part each falls into, by its key."""
+def _parted(rows: DataFrame, most: int | None = None) -> tuple[DataFrame, int]:
+    """``rows`` with the number of the part, of ``most`` parts if given, that each falls into by its key."""
     parts = max(1, math.ceil(rows.count() / PART_ROWS))
+    parts = min(parts, most or parts)
     return rows.withColumn("part", F.pmod(F.col("key"), F.lit(parts)).cast("int")), parts
 
 
@@ -138,8 +139,7 @@ def _parted(rows: DataFrame) -> tuple[DataFrame, int]:
 class Forest:
     """A fitted forest: a table with one row per tree, and the features it reads.
 
-    The trees are small enough to send to every task: at most two nodes for each of
-    ``PART_ROWS`` rows in each tree.
+    The trees are sent to every task: at most two nodes for each row of a part in each tree.
     """
 
     trees: DataFrame
@@ -166,11 +166,11 @@ class Forest:
 def fit(rows: DataFrame, features: list[str], trees: int, limits: TreeLimits, seed: int) -> Forest:
     """A forest from ``rows``: key bigint, label double and the features, none of them null.
 
-    Each tree is fitted on one part of the rows. With more parts than trees, the forest is
-    a fit on a sample of ``trees`` x ``PART_ROWS`` rows.
+    Each tree is fitted on one part of the rows. There are never more parts than trees, so
+    every row is in the part of some tree.
     """
     ship_package(rows.sparkSession)
-    parted, parts = _parted(rows)
+    parted, parts = _parted(rows, trees)
     groups = min(trees, max(TREE_GROUPS, parts))
     chosen = F.filter(F.sequence(F.lit(0), F.lit(groups - 1)), lambda g: g % parts == F.col("part"))
 
