@@ -61,7 +61,6 @@ def _count(text: Column, sign: Column) -> Column:
 def _entropy(text: Column) -> Column:
     """Bits for each character, by the frequencies of the text itself."""
 
-
     def share(sign: Column) -> Column:
         return _count(text, sign) / F.length(text)
 
@@ -89,12 +88,19 @@ def lexical(urls: DataFrame) -> DataFrame:
     })
 
 
-def _suffix_statistics(labelled: DataFrame, column: str, count: int, rate: float) -> DataFrame:
-    """Share of all ``count`` labelled urls, and share of blocked ones smoothed by their mean
-    ``rate``, for each suffix."""
-    found = labelled.groupBy(column).agg(
-        (F.count("*") / count).alias(f"{column}_share"),
-        ((F.sum("label") + 5 * rate) / (F.count("*") + 5)).alias(f"{column}_blocked"),
+#: Groups of labelled urls; a url learns from the statistics of the other groups.
+FOLDS = 4
+
+
+def _fold(url: Column) -> Column:
+    return F.pmod(F.xxhash64(url, F.lit("fold")), F.lit(FOLDS)).cast("int")
+
+
+def _suffix_statistics(labelled: DataFrame, column: str) -> DataFrame:
+    """Number of labelled urls, and of blocked ones, for each suffix: in all, then by fold."""
+    found = labelled.withColumn("fold", _fold(F.col("url"))).groupBy(column).agg(
+        F.array(F.count("*"), *(F.count_if(F.col("fold") == i) for i in range(FOLDS))).alias(f"{column}_urls"),
+        F.array(F.sum("label"), *(F.sum(F.when(F.col("fold") == i, F.col("label")).otherwise(0.0)) for i in range(FOLDS))).alias(f"{column}_bad"),
     )
     return materialize(found, f"{column}-labels")
 
@@ -126,16 +132,22 @@ def judge(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None
     if len(kinds) < 2:
         scored = ruled.withColumn("risk", F.lit(kinds[0] if kinds else 0.0))
     else:
-        statistics = [_suffix_statistics(lexical(known), column, count, rate) for column in ("suffix", "site")]
-        unseen = {f"{column}_{kind}": value for column in ("suffix", "site") for kind, value in (("share", 0.0), ("blocked", rate))}
+        statistics = [_suffix_statistics(lexical(known), column) for column in ("suffix", "site")]
 
-        def complete(urls: DataFrame) -> DataFrame:
+        def complete(urls: DataFrame, learning: bool = False) -> DataFrame:
+            """All features. A url to learn from must not see its own label in the statistics,
+            so it gets those of the other folds. Shares of blocked urls are smoothed by their mean."""
             for table, column in zip(statistics, ("suffix", "site")):
                 urls = urls.join(table, column, "left")
-            return VectorAssembler(inputCols=[*LEXICAL, *SUFFIX], outputCol="features").transform(urls.fillna(unseen))
+                n, bad = (
+                    F.coalesce(F.col(name)[0] - (F.get(name, _fold(F.col("url")) + 1) if learning else F.lit(0)), F.lit(0))
+                    for name in (f"{column}_urls", f"{column}_bad")
+                )
+                urls = urls.withColumns({f"{column}_share": n / count, f"{column}_blocked": (bad + 5 * rate) / (n + 5)})
+            return VectorAssembler(inputCols=[*LEXICAL, *SUFFIX], outputCol="features").transform(urls)
 
         trees = GBTClassifier(labelCol="label", maxDepth=4, maxIter=12, stepSize=0.3, seed=7)
-        model = trees.fit(complete(sample).select("label", "features"))
+        model = trees.fit(complete(sample, learning=True).select("label", "features"))
         scored = model.transform(complete(lexical(ruled))).withColumn("risk", vector_to_array("probability")[1])
     blocked = F.when(F.col("rule").isNull(), F.col("risk") >= 0.5).otherwise(~F.col("rule").isin(allowed))
     return scored.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"), "risk")

@@ -56,6 +56,17 @@ def test_site_statistics_cover_urls_outside_the_sample(spark):
     assert sum(found[i] == b for i, b in enumerate(blocked)) >= 380
 
 
+def test_own_labels_are_not_learned(spark):
+    """Made-up urls, each of a site of its own: long numbers mark the blocked ones, 15 % of the labels are wrong."""
+    rng = random.Random(11)
+    bad = [rng.random() < 0.5 for _ in range(800)]
+    given = [f"http://s{i}.net/{rng.randrange(10**9)}/?a={i}" if b else f"http://s{i}.net/articles/story" for i, b in enumerate(bad)]
+    labelled = spark.createDataFrame([(u, int(b != (rng.random() < 0.15))) for u, b in zip(given[:400], bad)], "url string, label int")
+    pages = spark.createDataFrame(list(enumerate(given))[400:], "page_id bigint, url string")
+    found = {r["page_id"]: r["verdict"] == "block" for r in urls.judge(pages, [], labelled).collect()}
+    assert sum(found[i] == bad[i] for i in found) >= 0.9 * len(found)
+
+
 def test_urls_without_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (None, None)], "page_id bigint, url string")
     assert {r["verdict"] for r in urls.judge(pages, RULES).collect()} == {"allow"}
