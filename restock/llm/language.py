@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 from math import exp
@@ -27,7 +26,11 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 6_000
 BITS = 11
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether any sign is a letter; number signs such as ½ are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 def family(lang: str) -> str:
@@ -65,7 +68,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score from 0 to 1; ``und`` and 0 without a letter or a model."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         marks = trigrams(text)
         group, sure = _decide(sorted(self.languages), self.families, marks)
@@ -108,7 +111,8 @@ def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel
 
     Every language value is learned. Each separator is fitted in a task of its own, on at
     most ``documents`` texts. The number of languages is small; their names and counts, and
-    the fitted planes, are all that comes back to the driver.
+    the fitted planes, are all that comes back to the driver. Only doc_id, text and lang are
+    read. An empty table gives a model that knows no language and predicts ``und``.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select("doc_id", F.col("text").cast("string"), "lang").where("text is not null and lang is not null")
@@ -157,6 +161,16 @@ def predicted(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.0) -> DataFrame:
-    """``docs`` without those in no language: no letters, or a score below ``least_score``."""
+    """``docs`` without those in no language: no letters, or a score below ``least_score``.
+
+    A model that was trained without any labelled text can reject only those without letters.
+    """
+    if not model.languages:
+
+        @F.pandas_udf("boolean")
+        def lettered(texts: pd.Series) -> pd.Series:
+            return texts.map(has_letter).astype(bool)
+
+        return docs.where(lettered(F.col("text").cast("string")))
     found = docs.withColumn("__language", predicted(F.col("text"), model))
     return found.where((F.col("__language.lang") != UNKNOWN) & (F.col("__language.score") >= least_score)).select(docs.columns)

@@ -47,19 +47,21 @@ def source_targets(sizes: DataFrame, share: float, most: float, weights: tuple[f
     )
 
 
-def apportion(parts: DataFrame, group: list[str], votes: str, seats: str, name: str) -> DataFrame:
+def apportion(parts: DataFrame, group: list[str], by: str, votes: str, seats: str, name: str) -> DataFrame:
     """Sainte-Lague seats for each row of ``parts``: the highest quotients votes / (2 n + 1) win.
 
     ``seats`` is the number for the whole group of a row. Rounding votes / divisor gives the
     exact result for nearly that many seats; the highest next quotients, or the lowest that
     won, settle the difference. No row can gain or lose more than its share of half the
-    rows, plus one, so few quotients are listed however many seats there are.
+    rows, plus one, so few quotients are listed however many seats there are. Of equal
+    quotients the first by the column ``by`` wins, and sums are taken in its order, so the
+    result depends on the values alone.
     """
     whole = Window.partitionBy(*group)
-    key = F.col("__part")
+    in_order = whole.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     base = materialize(
         parts.withColumn("__part", F.monotonically_increasing_id())
-        .withColumn("__votes", F.sum(votes).over(whole))
+        .withColumn("__votes", F.sum(votes).over(in_order))
         .withColumn("__first", F.when(F.col("__votes") > 0, F.floor(F.col(votes) * F.col(seats) / F.col("__votes") + 0.5)).otherwise(0).cast("bigint"))
         .withColumn("__open", F.when(F.col("__votes") > 0, F.col(seats) - F.sum("__first").over(whole)).otherwise(0))
         .withColumn("__reach", F.when(F.col("__votes") > 0, F.ceil(F.count("*").over(whole) * F.col(votes) / (2 * F.col("__votes"))) + 1).otherwise(0)),
@@ -68,7 +70,7 @@ def apportion(parts: DataFrame, group: list[str], votes: str, seats: str, name:
     gain = F.col("__open") > 0
     steps = F.sequence(F.lit(0).cast("bigint"), F.col("__reach"))
     n = F.when(gain, F.col("__first") + F.col("step")).otherwise(F.col("__first") - 1 - F.col("step"))
-    rank = F.row_number().over(whole.orderBy(F.when(gain, -F.col("quotient")).otherwise(F.col("quotient")), key))
+    rank = F.row_number().over(whole.orderBy(F.when(gain, -F.col("quotient")).otherwise(F.col("quotient")), by, "step"))
     moved = (
         base.where((F.col("__open") != 0) & (F.col(votes) > 0))
         .withColumn("step", F.explode(steps))
@@ -97,21 +99,29 @@ def mix(
     """
     number = F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
     sized = materialize(
-        docs.select(number.alias(ROW), F.col("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes"
+        docs.select(
+            number.alias(ROW),
+            "doc_id",
+            F.col("source").cast("string").alias("source"),
+            word_count(F.col("text")).alias("size"),
+            # By what a document holds, not by where it is stored.
+            F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("drawn"),
+        ),
+        "sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, share, most, weights).withColumn("seats", F.round(F.sum("target").over(Window.partitionBy()) / block).cast("bigint"))
+    everything = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    targets = source_targets(totals, share, most, weights).withColumn("seats", F.round(F.sum("target").over(everything) / block).cast("bigint"))
     quotas = materialize(
-        apportion(targets, [], "target", "seats", "quota").withColumn("shards", F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard).cast("bigint")), "quotas"
+        apportion(targets, [], "source", "target", "seats", "quota").withColumn("shards", F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard).cast("bigint")), "quotas"
     )
 
-    drawn = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col(ROW))
     same = sized["source"].eqNullSafe(quotas["source"])
     placed = sized.join(quotas, same).select(
-        ROW, "doc_id", sized["source"], "size", "source_size", "target", "quota", drawn.alias("drawn"), F.pmod(drawn, F.col("shards")).alias("shard")
+        ROW, "doc_id", sized["source"], "size", "source_size", "target", "quota", "drawn", F.pmod("drawn", "shards").alias("shard")
     )
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("quota").alias("quota"))
-    dealt = apportion(shards, ["source"], "shard_size", "quota", "blocks").select(F.col("source").alias("of"), F.col("shard").alias("at"), "shard_size", "blocks")
+    dealt = apportion(shards, ["source"], "shard", "shard_size", "quota", "blocks").select(F.col("source").alias("of"), F.col("shard").alias("at"), "shard_size", "blocks")
 
     # Whole passes over the shard, then the words up to the end of the last block taken.
     end = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("drawn", ROW).rowsBetween(Window.unboundedPreceding, 0))

@@ -161,10 +161,16 @@ def test_mix(docs, rows, shard):
     assert Counter(map(tuple, mixing.mix(docs, shard=shard).drop("__row_number").collect())) == Counter(tuple(r)[1:] for r in found)
 
 
+def test_mix_does_not_depend_on_how_rows_are_stored(docs):
+    texts = docs.where("doc_id is not null")
+    taken = [Counter(map(tuple, mixing.mix(texts.repartition(n, "source"), shard=500).select("doc_id", "size", "taken").collect())) for n in (1, 4, 8)]
+    assert taken[0] == taken[1] == taken[2]
+
+
 def test_highest_quotients_win(spark):
     rng = random.Random(6)
     parts = [(g, i, rng.choice([0, 1, 7, 50, 50, 900, 10_000]) * 1.0, g * 37) for g in range(12) for i in range(rng.randint(1, 25))]
-    found = mixing.apportion(spark.createDataFrame(parts, "g int, i int, votes double, seats bigint").repartition(3), ["g"], "votes", "seats", "won").collect()
+    found = mixing.apportion(spark.createDataFrame(parts, "g int, i int, votes double, seats bigint").repartition(3), ["g"], "i", "votes", "seats", "won").collect()
     for g in range(12):
         group = [r for r in found if r["g"] == g]
         if not any(r["votes"] for r in group):
@@ -188,7 +194,7 @@ def test_languages(spark):
     rng = random.Random(8)
     syllables = {"en": ["th", "er", "on", "an", "re"], "de": ["ch", "er", "ei", "en", "sch"], "fr": ["ou", "ai", "é", "en", "que"], "es": ["os", "ci", "ó", "en", "que"]}
     rows = [(i, " ".join("".join(rng.choices(parts, k=3)) for _ in range(30)), lang, "x") for i, (lang, parts) in enumerate(list(syllables.items()) * 60)]
-    odd = [(900, None, "en", "x"), (901, "", "de", "x"), (902, "12 !?", None, "x"), (903, rows[0][1] * 400, None, "x")]
+    odd = [(900, None, "en", "x"), (901, "", "de", "x"), (902, "12 !? ½ ² Ⅷ", None, "x"), (903, rows[0][1] * 400, None, "x")]
     docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string, score string").repartition(4)
     model = language.train(docs.where("doc_id % 5 <> 0"))
     found = {r["doc_id"]: r["found"] for r in docs.select("doc_id", language.predicted(docs["text"], model).alias("found")).collect()}
@@ -204,5 +210,7 @@ def test_languages(spark):
 def test_languages_without_labels(spark, no_docs):
     docs = spark.createDataFrame([(1, "word")], "doc_id bigint, text string")
     assert docs.select(language.predicted(docs["text"], language.train(no_docs)).alias("f")).first()["f"]["lang"] == "und"
+    mixed = spark.createDataFrame([(1, "word"), (2, "½ 7"), (3, None), (4, "字")], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in language.keep_languages(mixed, language.train(no_docs)).collect()] == [1, 4]
     one = language.train(spark.createDataFrame([(1, "word", "en")], "doc_id bigint, text string, lang string"))
     assert docs.select(language.predicted(docs["text"], one).alias("f")).first()["f"]["lang"] == "en"
