@@ -113,6 +113,7 @@ def register_version(
     """The version table after adding a new active version of ``model``; every other
     version of that model becomes inactive, other models are unchanged."""
     run_id = run_id or uuid.uuid4().hex[:12]
+    trained_at_utc = trained_at_utc.replace(tzinfo=dt.timezone.utc)  # else it is read in this machine's zone
     version = version_string(trained_at_utc)
     max_id = versions.agg(F.max("id")).first()[0] or 0
     new = spark.createDataFrame(

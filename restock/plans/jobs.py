@@ -30,6 +30,7 @@ from restock.operators.artifacts import load_artifacts, load_model, save_artifac
 from restock.operators.cleaning import clean_stats
 from restock.operators.features import max_sale_micros, reference_month
 from restock.operators.forest import Forest
+from restock.operators.journal import Journal
 from restock.operators.profile import segmented_profile
 from restock.operators.reports import DAY_MICROS, hit_rates
 from restock.operators.segments import fit_kmeans, kmeans_labels
@@ -90,7 +91,7 @@ def train_model(
     search = qm.rf_search(spark, training, dictionary)
     forest = qm.fit_forest(training, dictionary, qm.chosen_params(search))
 
-    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     run_id = uuid.uuid4().hex[:12]
     version = reg.version_string(trained_at)
     path = reg.artifact_path(f"{work_dir}/modelos", model_name, version, run_id)
@@ -222,6 +223,10 @@ class BatchRun:
     rows: int
 
 
+def next_batch_id(batches: DataFrame) -> int:
+    return (batches.agg(F.max("id")).first()[0] or 0) + 1
+
+
 def run_batch(
     spark: SparkSession,
     art: Artifacts,
@@ -249,9 +254,7 @@ def run_batch(
     """
     if register.isEmpty():
         raise RuntimeError("there are no customers to score")
-    if batch_id is None:
-        batch_id = (batches.agg(F.max("id")).first()[0] or 0) + 1
-
+    batch_id = next_batch_id(batches) if batch_id is None else batch_id
     started = started or dt.datetime.now(dt.timezone.utc)
     rejected_path = f"{results_path}-rechazados/{batch_id}"
 
@@ -277,8 +280,11 @@ def run_batch(
 
 
 def current_batches(log: DataFrame) -> DataFrame:
-    """The batch log reduced to the state of each batch's latest run: closed, if it has closed."""
-    return reg.latest_per(log, ["id"], [F.col("generado_en").desc(), F.col("estado") == "generando"])
+    """The batch log reduced to the state of each batch's latest run: closed, if it has closed.
+
+    A run that went on after a failure keeps its start, so its success counts, not the failure.
+    """
+    return reg.latest_per(log, ["id"], [F.col("generado_en").desc(), F.col("estado") == "generando", F.col("estado") == "fallido"])
 
 
 def unfinished_batch(batches: DataFrame) -> Row | None:
@@ -371,7 +377,8 @@ def score_all_customers(spark: SparkSession, data_dir: str, params: rk.ScoringPa
 
 
 def train_and_score_all(
-    spark: SparkSession, data_dir: str, job_params: Mapping[str, str], base_dir: str = "", jdbc_properties: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, job_params: Mapping[str, str], base_dir: str = "", jdbc_properties: Mapping[str, str] | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Scheduled job: retrain from the source that the job's parameters name, then score every
     register row into one stored batch, with the scoring parameters of the job.
@@ -379,20 +386,37 @@ def train_and_score_all(
     ``job_params`` holds the raw texts by name. Without a model name or a known source type
     the job fails before it trains; without an active version, before it opens a batch.
     ``base_dir`` and ``jdbc_properties`` are those of :func:`restock.sources.sales.load_sales_by_type`.
+
+    ``work_dir`` is the folder of this run, by default a new one. A journal there names the
+    trained version and the batch. Started again with the folder of a stopped run, the job
+    keeps both: it neither trains a second version nor opens a second batch.
     """
     model_name = job_params.get("model_name")
     if not model_name:
         raise ValueError("the scheduled job names no model (model_name)")
-    history = load_sales_by_type(spark, job_params, base_dir=base_dir, jdbc_properties=jdbc_properties)
     data = SalesData(spark, data_dir)
-    work = new_work_dir(spark, "scheduled")
-    run = train_model(
-        spark, history, data.table("version_modelo"), model_name, job_params["data_source_type"], work, parameters=dict(job_params)
-    )
-    art = Artifacts.load(spark, active_artifact_path(spark.read.parquet(run.versions_path), model_name))
-    batch = run_batch(
-        spark, art, data.table("clientes"), data.table("lote_prediccion"), model_name, run.version_id,
-        rk.ScoringParams(**reg.typed_from_mapping(job_params)), dict(job_params), data.table("destacados"),
-        f"{work}/resultado_prediccion", f"{work}/lote_prediccion",
-    )
-    return res.read_store(spark, batch.results_path).where(F.col("lote_prediccion_id") == batch.batch_id).drop("id")
+    work = work_dir or new_work_dir(spark, "scheduled")
+    journal = Journal(spark, f"{work}/diario")
+    results_path = f"{work}/resultado_prediccion"
+
+    def trained() -> dict:
+        history = load_sales_by_type(spark, job_params, base_dir=base_dir, jdbc_properties=jdbc_properties)
+        run = train_model(
+            spark, history, data.table("version_modelo"), model_name, job_params["data_source_type"], work, parameters=dict(job_params)
+        )
+        return {"id": run.version_id, "tabla": run.versions_path}
+
+    version = journal.once("version", trained)
+    art = Artifacts.load(spark, active_artifact_path(spark.read.parquet(version["tabla"]), model_name))
+    batch = journal.once("lote", lambda: {"id": next_batch_id(data.table("lote_prediccion")), "inicio": dt.datetime.now(dt.timezone.utc).isoformat()})
+
+    def scored() -> dict:
+        run = run_batch(
+            spark, art, data.table("clientes"), data.table("lote_prediccion"), model_name, version["id"],
+            rk.ScoringParams(**reg.typed_from_mapping(job_params)), dict(job_params), data.table("destacados"),
+            results_path, f"{work}/lote_prediccion", batch["id"], dt.datetime.fromisoformat(batch["inicio"]),
+        )
+        return {"filas": run.rows}
+
+    journal.once("cierre", scored)
+    return res.read_store(spark, results_path).where(F.col("lote_prediccion_id") == batch["id"]).drop("id")
