@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ class Layout:
     paths: tuple[str, ...]
     turns: Callable[[], Column]
     by_row: bool = False
+    #: Columns that a record may leave null.
+    optional: tuple[str, ...] = ()
+
+    def filled(self) -> Column:
+        """Whether a record has what this layout needs."""
+        needed = {path.partition("[")[0] for path in self.paths}.difference(self.optional)
+        return reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in sorted(needed)))
 
 
 def _turn(role: str, text: Column) -> Column:
@@ -44,7 +52,7 @@ LAYOUTS = (
     Layout(("messages[].content", "messages[].role"), _listed("messages", "role", "content")),
     Layout(("conversations[].from", "conversations[].value"), _listed("conversations", "from", "value")),
     Layout(("completion", "prompt"), lambda: F.array(_turn("user", F.col("prompt")), _turn("assistant", F.col("completion")))),
-    Layout(("input", "instruction", "output"), _instruction),
+    Layout(("input", "instruction", "output"), _instruction, optional=("input",)),
 )
 #: Names that some layouts use for the usual roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -70,7 +78,9 @@ def schema_fingerprint(paths: Iterator[str] | tuple[str, ...]) -> str:
 def to_turns(records: DataFrame, key: str = "conv_id") -> DataFrame:
     """(key, turns) for each record, or each conversation of a layout with a row per turn.
 
-    The fingerprint of the schema selects the layout; a schema that fits none is an error
+    The fingerprint of the schema selects the layout. A schema that has further fields is
+    served by each layout that it holds whole: a record takes the first one whose fields it
+    fills, and has no turns if it fills none. A schema without a whole layout is an error
     that names its fields. Null roles and texts become empty. Turns with equal numbers
     stand by role, then text, and repeated rows stay. Rows with a null key are one
     conversation. Other columns play no part unless a layout uses their names. One
@@ -80,7 +90,11 @@ def to_turns(records: DataFrame, key: str = "conv_id") -> DataFrame:
     paths = list(field_paths(records.schema))
     layout = mappings.get(schema_fingerprint(paths))
     if layout is None:
-        raise ValueError(f"no chat layout has the fields {sorted(paths)}")
+        whole = [other for other in LAYOUTS if set(other.paths) <= set(paths)]
+        if not whole:
+            raise ValueError(f"no chat layout has the fields {sorted(paths)}")
+        records_first = [other for other in whole if not other.by_row]
+        layout = Layout((), lambda: F.coalesce(*(F.when(other.filled(), other.turns().cast(TURNS)) for other in records_first))) if records_first else whole[0]
     turns = records.select(F.col(key), layout.turns().cast(TURNS).alias("turns"), *(["turn"] if layout.by_row else []))
     if layout.by_row:
         ordered = F.sort_array(F.collect_list(F.struct("turn", F.get("turns", F.lit(0)).alias("said"))))

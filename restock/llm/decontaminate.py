@@ -19,11 +19,16 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text.cast("string"), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
+def _joined(words: Column, at: Column, count: int) -> Column:
+    """``count`` words from place ``at``. Reads only these: to slice the list would copy it whole each time."""
+    return F.concat_ws(" ", *(F.get(words, at - 1 + i) for i in range(count)))
+
+
 def _grams(words: Column, starts: Column, length: int, gram: int) -> Column:
     """(at, length, hash) of ``gram`` words from each of ``starts``, the same for any case of letters."""
 
     def place(at: Column) -> Column:
-        mark = F.xxhash64(F.upper(F.array_join(F.slice(words, at, gram), " ")))
+        mark = F.xxhash64(F.upper(_joined(words, at, gram)))
         return F.struct(at.alias("at"), F.lit(length).alias("length"), mark.alias("gram"))
 
     return F.transform(starts, place)
@@ -36,8 +41,9 @@ def _range(start: Column, stop: Column, step: int = 1) -> Column:
 
 def _windows(words: Column, window: int) -> Column:
     """Windows of ``window`` words, or one with all words if there are fewer."""
-    size = F.least(F.size(words), F.lit(window))
-    return F.transform(_range(F.lit(1), F.size(words) - size + 1), lambda i: F.array_join(F.slice(words, i, size), " "))
+    whole = F.when(F.size(words) > 0, F.array(F.array_join(words, " "))).otherwise(F.array().cast("array<string>"))
+    several = F.transform(_range(F.lit(1), F.size(words) - window + 1), lambda i: _joined(words, i, window))
+    return F.when(F.size(words) >= window, several).otherwise(whole)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -79,24 +85,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     for more in grams[1:]:
         known = known.unionByName(more)
 
-    words = F.col("words")
-    # Place 0 stands for the document itself, so that documents without hits stay.
-    places = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("length"), F.lit(None).cast("bigint").alias("gram")))
+    words = words_of(F.col("text"))
+    places = F.array().cast("array<struct<at:int,length:int,gram:bigint>>")
     for length, gram, stride in plan:
-        places = F.concat(places, _grams(words, _range(F.lit(1), F.size(words) - gram + 1, stride), length, gram))
-    number = F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
+        places = F.concat(places, _grams(F.col("words"), _range(F.lit(1), F.size("words") - gram + 1, stride), length, gram))
+    # Grams travel with row numbers alone; the few that are known then go back to their texts.
+    rows = docs if ROW in docs.columns else numbered(docs)
+    split = rows.select(ROW, "doc_id", words.alias("words"))
+    met = (
+        split.select(ROW, F.explode(places).alias("place"))
+        .select(ROW, "place.*")
+        .join(small(known.distinct()), ["gram", "length"])
+        .groupBy(ROW)
+        .agg(F.collect_set(F.struct("at", "length")).alias("met"))
+    )
+    itself = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("length")))
     scanned = (
-        docs.select(number.alias(ROW), "doc_id", words_of(F.col("text")).alias("words"))
-        .select(ROW, "doc_id", "words", F.explode(places).alias("place"))
+        split.join(materialize(met, "known-grams"), ROW, "left")
+        .select(ROW, "doc_id", "words", F.explode(F.concat(itself, F.coalesce("met", F.array().cast("array<struct<at:int,length:int>>")))).alias("place"))
         .select(ROW, "doc_id", "words", "place.*")
-        .join(small(known.distinct().withColumn("known", F.lit(True))), ["gram", "length"], "left")
-        .where("at = 0 or known")
     )
+    words = F.col("words")
     stride = F.col("length") - F.floor((F.col("length") + 1) / 2).cast("int") + 1
-    starts = F.transform(
-        _range(F.greatest(F.lit(1), F.col("at") - stride + 1), F.least(F.col("at"), F.size(words) - F.col("length") + 1)),
-        lambda i: F.struct(i.alias("start"), F.translate(F.array_join(F.slice(words, i, F.col("length")), " "), UPPER, LOWER).alias("window")),
-    )
+
+    def window_at(i: Column) -> Column:
+        texts = [F.when(F.col("length") == length, _joined(words, i, length)) for length in lengths]
+        return F.struct(i.alias("start"), F.translate(F.coalesce(*texts, F.lit(None).cast("string")), UPPER, LOWER).alias("window"))
+
+    first, last = F.greatest(F.lit(1), F.col("at") - stride + 1), F.least(F.col("at"), F.size(words) - F.col("length") + 1)
+    starts = F.transform(_range(first, last), window_at)
     itself = F.array(F.struct(F.lit(0).alias("start"), F.lit(None).cast("string").alias("window")))
     hits = (
         scanned.select(ROW, "doc_id", F.size(words).alias("n_words"), "length", F.explode(F.when(F.col("at") == 0, itself).otherwise(starts)).alias("try"))
@@ -144,9 +161,11 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     def inside(i: Column) -> Column:
         return F.exists("__hits", lambda h: (i >= h["start"]) & (i < h["start"] + h["length"]))
 
+    # Each word with what follows it, so that the text is split once and not for every word.
+    after = F.slice(gaps, F.lit(2), F.size(gaps) - 1)
     pieces = F.transform(
-        words,
-        lambda word, i: F.when(inside(i + 1), F.lit("")).otherwise(F.concat(word, F.get(gaps, i + 1))),
+        F.arrays_zip(words.alias("word"), after.alias("gap")),
+        lambda pair, i: F.when(inside(i + 1), F.lit("")).otherwise(F.concat(pair["word"], pair["gap"])),
     )
     cut = F.when(F.col("__hits").isNull(), F.col("text")).otherwise(F.concat(F.get(gaps, F.lit(0)), F.array_join(pieces, "")))
     return rows.join(leaks, ROW, "left").withColumn("text", cut).select(docs.columns)

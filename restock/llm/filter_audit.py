@@ -38,7 +38,8 @@ def later_copies(rows: DataFrame) -> DataFrame:
     hashed = rows.withColumn("hash", F.xxhash64("text"))
     again = materialize(hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
     copies = hashed.join(again, "hash", "left_semi")
-    firsts = copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first")).alias("firsts")
+    # As a table of its own, so that Spark can split the copies of a frequent text in the join.
+    firsts = materialize(copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first")), "first-copies").alias("firsts")
     same = (F.col("copies.hash") == F.col("firsts.hash")) & (F.col("copies.text") == F.col("firsts.text"))
     return copies.alias("copies").join(firsts, same & (F.col("first") < F.col("copies.doc_id")), "left_semi").select(ROW)
 

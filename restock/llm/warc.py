@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from restock.session import ship_package
 
 # Parts of a page that are no text, then tags that end a line, then any other tag. The head is
-# left out element by element, as its end tag may be missing.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|br|div|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre)\b[^>]*>", re.I)
-TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
+# left out element by element, as its end tag may be missing. A tag without an end stops at the
+# next one, so that broken pages of any length take time in proportion.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b[^<>]*>?.*?(?:</\1\s*>|\Z)", re.S | re.I)
+BREAK = re.compile(r"</?(?:p|br|div|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre)\b[^<>]*>?", re.I)
+TAG = re.compile(r"<[a-z/!?][^<>]*>?", re.I)
 GAPS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 
@@ -53,7 +54,7 @@ def derive(responses: DataFrame) -> DataFrame:
     def filled(name: str) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
-    title = F.regexp_replace(converted(F.regexp_extract(filled("payload"), r"(?is)<title[^>]*>([^<]*)", 1)), r"\s+", " ")
+    title = F.regexp_replace(converted(F.regexp_extract(filled("payload"), r"(?is)<title[^<>]*>([^<]*)", 1)), r"\s+", " ")
     lines = F.concat_ws(
         "\r\n",
         F.concat(F.lit("source-digest: "), filled("payload_digest")),

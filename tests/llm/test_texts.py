@@ -46,7 +46,9 @@ def items(texts):
     ]
 
 
-def test_leaks(spark, docs, rows, items):
+@pytest.mark.parametrize("broadcast", [decontaminate.BROADCAST_BYTES, 0])
+def test_leaks(spark, monkeypatch, docs, rows, items, broadcast):
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", broadcast)
     bench = spark.createDataFrame([(i, t, "x") for i, t in items], "item_id bigint, text string, hits string")
     found = decontaminate.find_leaks(docs, bench).withColumn("n_hit", decontaminate.hit_words(decontaminate.F.col("hits"))).collect()
     expected = Counter((r["doc_id"], *map(str, leaks(r["text"], items))) for r in rows)

@@ -4,9 +4,9 @@ import gzip
 import hashlib
 import random
 import re
+import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from restock.llm import chat, queries, urls, warc
 
@@ -105,6 +105,21 @@ def test_layouts(spark, schema, record):
     assert [tuple(t) for t in turns] == [("user", "q"), ("assistant", "a")]
 
 
+def test_layout_is_chosen_for_each_record(spark):
+    """Made-up records of three layouts in one table, and one that fills none."""
+    schema = (
+        "conv_id int, messages array<struct<role:string,content:string>>, prompt string, completion string, "
+        "instruction string, input string, output string, score double"
+    )
+    none = [None] * 5
+    records = [(1, [("user", "q"), ("assistant", "a")], "extra", *none[:4], 0.5), (2, None, "q", "a", *none[:3], None), (3, *none[:3], "q", None, "a", None), (4, *none, None, 1.0)]
+    found = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in chat.to_turns(spark.createDataFrame(records, schema)).collect()}
+    said = [("user", "q"), ("assistant", "a")]
+    assert found == {1: said, 2: said, 3: said, 4: []}
+    rows = spark.createDataFrame([(1, 0, "user", "q", "x"), (1, 1, "assistant", "a", "x")], "conv_id int, turn int, role string, text string, prompt string")
+    assert [tuple(t) for t in chat.to_turns(rows).first()["turns"]] == said
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError, match="question"):
         chat.to_turns(spark.createDataFrame([(1, "q")], "conv_id int, question string"))
@@ -142,4 +157,11 @@ def test_page_text_of_odd_pages():
     assert warc.page_text("<p>a<p>b&nbsp;&copy;") == "a\nb ©"
     for start in ("<body>", "<p>", ""):
         assert warc.page_text(f"<html><head><meta charset=x><title>t</title><style>p {{}}</style>{start}shown <b>text</b>") == "shown text"
-    assert F.lit(1) is not None
+    assert warc.page_text('<p title="a<b">x</p> 1 < 2 <a href') == "x\n1 < 2"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<p", "<script", "<title ", "</script ", "<!-", "&lt;<"])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    warc.page_text(part * 300_000)
+    assert time.process_time() - start < 20
