@@ -51,7 +51,7 @@ def choose_blocks(count: int, distance: int) -> int:
     return blocks
 
 
-def _group(fps: np.ndarray, distance: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def stars(fps: np.ndarray, distance: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Links from the first member of each connected group within ``fps`` to the others."""
     left, right, unseen = [], [], fps
     while len(unseen) > 1:
@@ -86,7 +86,7 @@ def link_sorted(keys: np.ndarray, fps: np.ndarray, distance: int) -> tuple[np.nd
         left.append(fps[near[short]])
         right.append(fps[near[short] + step])
     for start, size in zip(starts[by_group], sizes[by_group]):
-        more_left, more_right = _group(fps[start : start + size], distance)
+        more_left, more_right = stars(fps[start : start + size], distance)
         left += more_left
         right += more_right
     empty = np.zeros(0, np.uint64)

@@ -15,23 +15,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.llm.components import connected, deal_large, links_by_key
+from restock.llm.components import connected, deal_large, stars
 from restock.llm.shared import ROW, materialize, numbered
 from restock.session import ship_package
 
-#: Keys of a line, and the orders of its word pairs that each takes the first pair of.
-KEYS, HASHES = 16, 2
-#: Differing bits up to which lines with a common key are compared, and edit similarity from which they are equal.
-DISTANCE = 17
+#: Most blocks of a line's fingerprint.
+BLOCKS = 6
+#: Differing bits up to which lines with a common block are compared, and edit similarity from which they are equal.
+DISTANCE = 20
 SIMILARITY = 0.8
+#: Fingerprints of one block up to which those of many blocks are compared at once.
+SMALL = 64
 TILE = 2048
 SPACE, LINE_END, ZERO = map(ord, " \n0")
 #: Texts that are normalised together, for arrays that stay in a processor's cache.
 TOGETHER = 64
 #: Factors of the first 64 signs of a word in its hash; they repeat after that.
 FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
-#: Odd factors that order the same hashes in another way each.
-ORDERS = np.random.default_rng(1).integers(1 << 63, size=(KEYS, HASHES), dtype=np.uint64) | np.uint64(1)
 
 
 @cache
@@ -90,12 +90,8 @@ def _spread(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def pair_hashes(signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word with the next one, and where those of each line that has any begin.
-
-    The last word of a line pairs with nothing, so a line of one word has a hash too. Single
-    words would not do: long lines are alike in their most common ones.
-    """
+def word_hashes(signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all lines, and where those of each line that has any begin."""
     apart = (signs == SPACE) | (signs == LINE_END)
     starts = np.flatnonzero(~apart & np.r_[True, apart[:-1]]) if len(signs) else np.zeros(0, int)
     if not len(starts):
@@ -103,18 +99,14 @@ def pair_hashes(signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(starts[0], len(signs)) - np.repeat(starts, np.diff(np.r_[starts, len(signs)]))
     hashes = np.add.reduceat(np.where(apart, 0, signs)[starts[0] :] * FACTORS[place & 63], starts - starts[0])
     line = np.cumsum(signs == LINE_END)[starts]
-    begins = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-    hashes = _spread(hashes)
-    following = np.r_[hashes[1:], np.uint64(0)]
-    following[np.r_[begins[1:], len(hashes)] - 1] = 0
-    return _spread(hashes * np.uint64(3) + following * FACTORS[0]), begins
+    return _spread(hashes), np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
 
 
 def line_prints(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """SimHash of the word pairs of each line of :func:`pair_hashes`.
+    """SimHash of each run of word hashes; the runs start at ``begins``.
 
-    Each bit has a counter of one byte, eight to a machine word, so pairs are first counted
-    in runs that fit a byte, then the runs of a line are summed.
+    Each bit has a counter of one byte, eight to a machine word, so words are first counted
+    in pieces that fit a byte, then the pieces of a run are summed.
     """
     if not len(begins):
         return np.zeros(0, np.uint64)
@@ -128,16 +120,58 @@ def line_prints(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64)[:, 0]
 
 
-def line_keys(pairs: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """``KEYS`` MinHash keys of the word pairs of each line of :func:`pair_hashes`."""
-    keys = np.empty((len(begins), KEYS), np.int32)
-    if len(begins):
-        for i, orders in enumerate(ORDERS):
-            key = np.full(len(begins), i, np.uint64)
-            for order in orders:
-                key = _spread(key * np.uint64(31) + np.minimum.reduceat(pairs * order, begins))
-            keys[:, i] = key.astype(np.uint32).view(np.int32)
-    return keys
+def _ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of ``sizes`` in a row: the run of each member, and its place in it."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+
+
+def line_blocks(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of the fingerprints of all lines of :func:`word_hashes`, and their number for each line.
+
+    A block is the SimHash of a few words in one place, so an edit changes only the block it
+    falls into: lines with fewer edits than blocks have one in common. Half of the places are
+    counted from the start of a line and half from its end, so that added or missing words
+    do not move them all.
+    """
+    words = np.diff(np.r_[begins, len(hashes)])
+    size = np.select([words < 4, words < 6, words < 30], [1, 2, 3], 5)
+    blocks = np.minimum(words // size, BLOCKS)
+    apart = size << np.log2(np.maximum(words // np.maximum(blocks * size, 1), 1)).astype(int)
+    line, i = _ragged(blocks)
+    start = np.where(2 * i < blocks[line], i * apart[line], words[line] - (blocks[line] - i - 1) * apart[line] - size[line])
+    block, word = _ragged(size[line])
+    return line_prints(hashes[(begins[line] + start)[block] + word], np.cumsum(size[line]) - size[line]), blocks
+
+
+def near_groups(keys: np.ndarray, fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first, member) for the members of each group of near fingerprints within one key.
+
+    ``keys`` is sorted, and so are the fingerprints of each key. The first is a member too.
+    """
+    sizes = np.diff(np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)]) if len(keys) else np.zeros(0, int)
+    small = np.repeat(sizes <= SMALL, sizes)
+    left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+    for step in range(1, int(sizes[sizes <= SMALL].max(initial=0))):
+        near = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:] & (np.bitwise_count(fps[step:] ^ fps[:-step]) <= DISTANCE))
+        left.append(near)
+        right.append(near + step)
+    a, b = np.concatenate(left), np.concatenate(right)
+    root = np.arange(len(keys))
+    while (root[a] != root[b]).any():
+        lower = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, lower)
+        np.minimum.at(root, b, lower)
+        root = root[root]
+    linked = np.unique(np.r_[a, b])
+    firsts, members = [fps[root[linked]]], [fps[linked]]
+    ends = np.cumsum(sizes)
+    for start, end in zip((ends - sizes)[sizes > SMALL], ends[sizes > SMALL]):
+        first, member = stars(fps[start:end], DISTANCE)
+        roots = [each[:1] for each in first]
+        firsts += first + roots
+        members += member + roots
+    return np.concatenate(firsts), np.concatenate(members)
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -208,7 +242,7 @@ def _same_lines(ids: list[bytes], fps: np.ndarray, texts: list[str], least: floa
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(row number, doc_id, line, digest, fp, keys, norm) for each line with a letter or digit."""
+    """(row number, doc_id, line, digest, fp, blocks, norm) for each line with a letter or digit."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,15 +257,16 @@ def _lines(docs: DataFrame) -> DataFrame:
                 if len(worded):
                     norms = norms.take(worded)
                     digests = [xxhash.xxh3_128_digest(norm) for norm in norms.to_pylist()]
-                    pairs = pair_hashes(number_free(signs))
-                    keys = pa.ListArray.from_arrays(pa.array(np.arange(len(worded) + 1, dtype=np.int32) * KEYS), pa.array(line_keys(*pairs).ravel()))
-                    prints = pa.array(line_prints(*pairs).view(np.int64))
-                    columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), prints, keys, norms]
+                    hashes, begins = word_hashes(number_free(signs))
+                    blocks, counts = line_blocks(hashes, begins)
+                    blocks = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(blocks.view(np.int64)))
+                    prints = pa.array(line_prints(hashes, begins).view(np.int64))
+                    columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), prints, blocks, norms]
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(rows[worded]), batch.column(1).take(rows[worded]), *columns], names)
 
-    names = [ROW, "doc_id", "line", "digest", "fp", "keys", "norm"]
+    names = [ROW, "doc_id", "line", "digest", "fp", "blocks", "norm"]
     source = docs.select(ROW, F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return source.mapInArrow(split, f"{ROW} {source.schema[ROW].dataType.simpleString()}, doc_id bigint, line int, digest binary, fp bigint, keys array<int>, norm string")
+    return source.mapInArrow(split, f"{ROW} {source.schema[ROW].dataType.simpleString()}, doc_id bigint, line int, digest binary, fp bigint, blocks array<bigint>, norm string")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -239,14 +274,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     Lines are the same if their normalised words, numbers included, are, or if their edit
     similarity is at least ``similarity``. Similar lines are looked for among those that share
-    one of ``KEYS`` keys made of two word pairs and whose SimHash fingerprints differ in at
-    most ``DISTANCE`` bits. Lines of few words, or with edits in many, can be missed.
+    a block of their fingerprints (:func:`line_blocks`) and whose SimHash over all words
+    differs in at most ``DISTANCE`` bits. Lines with edits in every block are missed.
     Of each connected group one line stays: that of the smallest doc_id (null last), then
     row, then place. ``dropped`` lists the places of the others, from 0. Lines without
     letters or digits always stay; null and empty texts have none to drop. ``docs`` needs
     doc_id and text.
 
-    Texts move only for lines that have a near neighbour, in groups of bounded size.
+    Only lines that have a near neighbour are compared, in groups of bounded size.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -257,15 +292,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         lines.groupBy("digest").agg(F.min(place).alias("first"), F.min("fp").alias("fp"), F.count("*").alias("n")), "distinct-lines"
     )
 
-    # Fingerprints with near neighbours, then those that several texts share.
-    fps = distinct.groupBy("fp").agg(F.count("*").alias("texts"))
-    keys = materialize(lines.select("fp", "keys").distinct(), "line-keys")
-    groups = connected(links_by_key(keys.select("fp", F.explode(F.col("keys").cast("array<bigint>")).alias("key")), DISTANCE))
-    shared = fps.join(groups, fps["fp"] == groups["node"], "left").where("root is not null or texts > 1")
-    near = materialize(
-        distinct.join(shared.select("fp", F.coalesce("root", "fp").alias("key")), "fp").select("digest", "fp", "key", f"first.{ROW}", "first.line"), "near-lines"
-    )
-    candidates = lines.select(ROW, "line", "norm").join(near, [ROW, "line"]).select("key", "digest", "fp", "norm")
+    # Fingerprints that meet under a block, in the group of the first; several texts can share one.
+    met = _met(lines.select("fp", "blocks").distinct().select("fp", F.explode("blocks").alias("key")))
+    shared = distinct.groupBy("fp").agg(F.count("*").alias("texts")).where("texts > 1").select(F.col("fp").alias("key"), "fp")
+    groups = materialize(met.unionByName(shared).distinct(), "near-fingerprints")
+    near = distinct.join(groups, "fp").select("key", "digest", "fp", f"first.{ROW}", "first.line")
+    dealt = deal_large(near, "digest", TILE)
+    candidates = lines.select(ROW, "line", "norm").join(dealt, [ROW, "line"]).select("key", "digest", "fp", "norm")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
@@ -279,8 +312,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         if left is not None:
             yield _verified(left, similarity)
 
-    dealt = deal_large(candidates, "digest", TILE).select("key", "digest", "fp", "norm")
-    links = dealt.repartition("key").sortWithinPartitions("key", "fp", "digest").mapInArrow(verify, "a binary, b binary")
+    links = candidates.repartition("key").sortWithinPartitions("key", "fp", "digest").mapInArrow(verify, "a binary, b binary")
     same = connected(links)
 
     grouped = distinct.where("n > 1").select("digest").unionByName(same.select(F.col("node").alias("digest"))).distinct()
@@ -294,6 +326,29 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return sizes.join(dropped, ROW, "left").select(ROW, "doc_id", "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
 
 
+def _met(keyed: DataFrame) -> DataFrame:
+    """(key, fp): ``fp`` is near a fingerprint of the group named ``key`` under a key of ``keyed`` (fp, key)."""
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, fps = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for batch in batches:
+            if batch.num_rows:
+                keys = np.r_[keys, batch.column(0).to_numpy()]
+                fps = np.r_[fps, batch.column(1).to_numpy().view(np.uint64)]
+                cut = np.searchsorted(keys, keys[-1])  # the last key may go on in the next batch
+                yield _pairs(*near_groups(keys[:cut], fps[:cut]))
+                keys, fps = keys[cut:], fps[cut:]
+        yield _pairs(*near_groups(keys, fps))
+
+    dealt = deal_large(keyed, "fp").select("key", "fp")
+    return dealt.repartition("key").sortWithinPartitions("key", "fp").mapInArrow(group, "key bigint, fp bigint")
+
+
+def _pairs(firsts: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
+    table = pa.table({"key": firsts.view(np.int64), "fp": members.view(np.int64)}).group_by(["key", "fp"]).aggregate([])
+    return pa.RecordBatch.from_arrays([table[name].combine_chunks() for name in ("key", "fp")], ["key", "fp"])
+
+
 def _verified(table: pa.Table, similarity: float) -> pa.RecordBatch:
     keys = table.column(0).to_numpy()
     fps = table.column(2).to_numpy().view(np.uint64)

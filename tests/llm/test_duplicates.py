@@ -148,14 +148,54 @@ def test_line_prints():
     lines = ["a", "", "b a", "a b", " ".join("x" * 700), "x " * 300, "a b c " * 300]
 
     def made(make, text):
-        return make(*line_dedup.pair_hashes(line_dedup.number_free(line_dedup.normal_lines(text))))
+        return make(*line_dedup.word_hashes(line_dedup.number_free(line_dedup.normal_lines(text))))
 
     prints = made(line_dedup.line_prints, "\n".join(lines))
-    assert len(prints) == 6 and prints[1] != prints[2] and prints[3] == prints[4] != prints[0]
-    for make in (line_dedup.line_prints, line_dedup.line_keys):
+    assert len(prints) == 6 and prints[0] != prints[1] == prints[2] and prints[3] == prints[4] != prints[0]
+    for make in (line_dedup.line_prints, lambda *made: line_dedup.line_blocks(*made)[0]):
         assert np.concatenate([made(make, line) for line in lines]).tolist() == made(make, "\n".join(lines)).tolist()
 
 
+@pytest.mark.parametrize("least, most", [(4, 7), (8, 15), (16, 30), (31, 60), (61, 400)])
+def test_edited_lines_still_meet(least, most):
+    """Nine in ten lines with a word replaced, or with 15% of them, are found by brute force and by blocks."""
+    rng = random.Random(least)
+
+    def marks(line):
+        hashes, begins = line_dedup.word_hashes(line_dedup.normal_lines(line))
+        return set(line_dedup.line_blocks(hashes, begins)[0].tolist()), int(line_dedup.line_prints(hashes, begins)[0])
+
+    for share in (0, 0.15):
+        tried = met = 0
+        while tried < 300:
+            words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(1, 9))) for _ in range(rng.randint(least, most))]
+            other = list(words)
+            for at in rng.sample(range(len(words)), max(1, round(share * len(words)))):
+                other[at] = "".join(rng.choice("klmnop") for _ in range(rng.randint(1, 9)))
+            if not line_dedup.similar(" ".join(words), " ".join(other), 0.8):
+                continue
+            (blocks, fp), (other_blocks, other_fp) = marks(" ".join(words)), marks(" ".join(other))
+            tried += 1
+            met += bool(blocks & other_blocks) and (fp ^ other_fp).bit_count() <= line_dedup.DISTANCE
+        assert met >= 0.9 * tried, (share, met)
+
+
+def test_near_groups_are_those_of_each_key():
+    rng = random.Random(6)
+    rows = set()
+    for key, size in enumerate([1, 2, 5, 30, 64, 65, 200]):
+        bases = [rng.getrandbits(64) for _ in range(max(1, size // 5))]
+        rows |= {(key, rng.choice(bases) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 12)))) for _ in range(size)}
+    rows = sorted(rows)
+    expected = set()
+    for key in range(7):
+        root = roots({fp for k, fp in rows if k == key}, lambda a, b: (a ^ b).bit_count() <= line_dedup.DISTANCE)
+        large = Counter(root.values())
+        expected |= {(first, fp) for fp, first in root.items() if large[first] > 1}
+    found = line_dedup.near_groups(np.array([k for k, _ in rows]), np.array([fp for _, fp in rows], np.uint64))
+    assert set(zip(*(side.tolist() for side in found))) == expected
+
+
 def test_number_free():
     lines = ["", "page 12 of the report 3", "2019 41 7", "1987 3 900", "a", "", "٤٢ words in one line"]
     free = line_dedup.as_lines(line_dedup.number_free(line_dedup.normal_lines("\n".join(lines))))
