@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 from collections.abc import Iterator
@@ -22,11 +23,12 @@ from restock.session import ship_package
 #: Most blocks of a line's fingerprint.
 BLOCKS = 6
 #: Differing bits up to which lines with a common block are compared, and edit similarity from which they are equal.
-DISTANCE = 20
+DISTANCE = 22
 SIMILARITY = 0.8
 #: Fingerprints of one block up to which those of many blocks are compared at once.
 SMALL = 64
 TILE = 2048
+GRAMS = 1021
 SPACE, LINE_END, ZERO = map(ord, " \n0")
 #: Texts that are normalised together, for arrays that stay in a processor's cache.
 TOGETHER = 64
@@ -102,6 +104,17 @@ def word_hashes(signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _spread(hashes), np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
 
 
+def pair_hashes(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hashes of each word with the next one of its line, the last one with nothing.
+
+    The fingerprint of a whole line is made of them, as long lines are alike in their most
+    common single words.
+    """
+    following = np.r_[hashes[1:], np.zeros(min(1, len(hashes)), np.uint64)]
+    following[np.r_[begins[1:], len(hashes)][: len(begins)] - 1] = 0
+    return _spread(hashes * np.uint64(3) + following * FACTORS[0])
+
+
 def line_prints(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """SimHash of each run of word hashes; the runs start at ``begins``.
 
@@ -129,7 +142,7 @@ def _ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def line_blocks(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The blocks of the fingerprints of all lines of :func:`word_hashes`, and their number for each line.
 
-    A block is the SimHash of a few words in one place, so an edit changes only the block it
+    A block is the SimHash of a few words, in their order, in one place, so an edit changes only the block it
     falls into: lines with fewer edits than blocks have one in common. Half of the places are
     counted from the start of a line and half from its end, so that added or missing words
     do not move them all.
@@ -141,7 +154,8 @@ def line_blocks(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.
     line, i = _ragged(blocks)
     start = np.where(2 * i < blocks[line], i * apart[line], words[line] - (blocks[line] - i - 1) * apart[line] - size[line])
     block, word = _ragged(size[line])
-    return line_prints(hashes[(begins[line] + start)[block] + word], np.cumsum(size[line]) - size[line]), blocks
+    placed = _spread(hashes[(begins[line] + start)[block] + word] + FACTORS[word])
+    return line_prints(placed, np.cumsum(size[line]) - size[line]), blocks
 
 
 def near_groups(keys: np.ndarray, fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,8 +188,11 @@ def near_groups(keys: np.ndarray, fps: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(firsts), np.concatenate(members)
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a column of the table at a time in the bits of one integer."""
+def edit_distance(a: str, b: str, most: float = math.inf) -> float:
+    """Levenshtein distance, a column of the table at a time in the bits of one integer.
+
+    Where it is above ``most``, some number above ``most`` that is no larger.
+    """
     start = len(commonprefix([a, b]))
     a, b = a[start:], b[start:]
     end = len(commonprefix([a[::-1], b[::-1]]))
@@ -187,7 +204,9 @@ def edit_distance(a: str, b: str) -> int:
         places[sign] = places.get(sign, 0) | 1 << i
     every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
     up, down, distance = every, 0, len(a)
-    for sign in b:
+    for rest, sign in zip(range(len(b), 0, -1), b):
+        if distance - rest > most:
+            return distance - rest
         equal = places.get(sign, 0)
         diagonal = (((equal & up) + up) ^ up) | equal | down
         right = down | (every & ~(diagonal | up))
@@ -223,18 +242,33 @@ def similar(a: str, b: str, least: float) -> bool:
     """Whether the edit similarity is ``least`` or more; most near lines show it word by word."""
     longer = max(len(a), len(b))
     most = (1 - least) * longer
-    return min(len(a), len(b)) >= least * longer and (most_edits(a, b) <= most or edit_distance(a, b) <= most)
+    return min(len(a), len(b)) >= least * longer and (most_edits(a, b) <= most or edit_distance(a, b, most) <= most)
+
+
+def gram_counts(text: str) -> np.ndarray:
+    """How often runs of three signs occur in ``text``, by a hash of ``GRAMS`` values."""
+    signs = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return np.bincount((signs[:-2] * 961 + signs[1:-1] * 31 + signs[2:]) % GRAMS, minlength=GRAMS)
 
 
 def _same_lines(ids: list[bytes], fps: np.ndarray, texts: list[str], least: float) -> Iterator[tuple[bytes, bytes]]:
-    """Links from the first line of each connected group to its others."""
-    unseen = np.arange(len(ids))
+    """Links from the first line of each connected group to its others.
+
+    An edit changes three runs of three signs at most, so lines with too few in common are
+    passed over without a look at their order.
+    """
+    grams = np.stack([gram_counts(text) for text in texts])
+    unseen, sizes = np.arange(len(ids)), np.array([len(text) for text in texts])
     while len(unseen) > 1:
         root, unseen = unseen[0], unseen[1:]
         frontier = [root]
         while frontier and len(unseen):
             at = frontier.pop()
             near = np.bitwise_count(fps[unseen] ^ fps[at]) <= DISTANCE
+            longer = np.maximum(sizes[unseen], sizes[at])
+            near &= np.minimum(sizes[unseen], sizes[at]) >= least * longer
+            common = np.minimum(grams[unseen[near]], grams[at]).sum(axis=1)
+            near[near] = longer[near] - 2 - common <= 3 * (1 - least) * longer[near] + 1e-6
             near[near] = [similar(texts[at], texts[i], least) for i in unseen[near]]
             frontier.extend(unseen[near])
             yield from ((ids[root], ids[i]) for i in unseen[near])
@@ -260,7 +294,7 @@ def _lines(docs: DataFrame) -> DataFrame:
                     hashes, begins = word_hashes(number_free(signs))
                     blocks, counts = line_blocks(hashes, begins)
                     blocks = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(blocks.view(np.int64)))
-                    prints = pa.array(line_prints(hashes, begins).view(np.int64))
+                    prints = pa.array(line_prints(pair_hashes(hashes, begins), begins).view(np.int64))
                     columns = [pa.array(places[worded], pa.int32()), pa.array(digests, pa.binary()), prints, blocks, norms]
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(rows[worded]), batch.column(1).take(rows[worded]), *columns], names)
 
@@ -274,7 +308,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     Lines are the same if their normalised words, numbers included, are, or if their edit
     similarity is at least ``similarity``. Similar lines are looked for among those that share
-    a block of their fingerprints (:func:`line_blocks`) and whose SimHash over all words
+    a block of their fingerprints (:func:`line_blocks`) and whose SimHash over all word pairs
     differs in at most ``DISTANCE`` bits. Lines with edits in every block are missed.
     Of each connected group one line stays: that of the smallest doc_id (null last), then
     row, then place. ``dropped`` lists the places of the others, from 0. Lines without

@@ -117,6 +117,9 @@ def test_edit_distance():
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         assert line_dedup.edit_distance(a, b) == row[-1]
+        most = rng.randint(0, 60)
+        bounded = line_dedup.edit_distance(a, b, most)
+        assert bounded == row[-1] or most < bounded < row[-1]
 
 
 def test_most_edits_is_an_upper_bound():
@@ -148,11 +151,15 @@ def test_line_prints():
     lines = ["a", "", "b a", "a b", " ".join("x" * 700), "x " * 300, "a b c " * 300]
 
     def made(make, text):
-        return make(*line_dedup.word_hashes(line_dedup.number_free(line_dedup.normal_lines(text))))
+        hashes, begins = line_dedup.word_hashes(line_dedup.number_free(line_dedup.normal_lines(text)))
+        return make(hashes, begins)
 
-    prints = made(line_dedup.line_prints, "\n".join(lines))
-    assert len(prints) == 6 and prints[0] != prints[1] == prints[2] and prints[3] == prints[4] != prints[0]
-    for make in (line_dedup.line_prints, lambda *made: line_dedup.line_blocks(*made)[0]):
+    def whole(hashes, begins):
+        return line_dedup.line_prints(line_dedup.pair_hashes(hashes, begins), begins)
+
+    prints = made(whole, "\n".join(lines))
+    assert len(prints) == 6 and prints[1] != prints[2] and prints[3] == prints[4] != prints[0]
+    for make in (whole, lambda *made: line_dedup.line_blocks(*made)[0]):
         assert np.concatenate([made(make, line) for line in lines]).tolist() == made(make, "\n".join(lines)).tolist()
 
 
@@ -163,7 +170,7 @@ def test_edited_lines_still_meet(least, most):
 
     def marks(line):
         hashes, begins = line_dedup.word_hashes(line_dedup.normal_lines(line))
-        return set(line_dedup.line_blocks(hashes, begins)[0].tolist()), int(line_dedup.line_prints(hashes, begins)[0])
+        return set(line_dedup.line_blocks(hashes, begins)[0].tolist()), int(line_dedup.line_prints(line_dedup.pair_hashes(hashes, begins), begins)[0])
 
     for share in (0, 0.15):
         tried = met = 0
