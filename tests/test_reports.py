@@ -11,6 +11,8 @@ CASES = [
     (R.suggestion_coverage, R.SUGGESTION_COVERAGE_SQL),
     (R.suggestion_uptake, R.SUGGESTION_UPTAKE_SQL),
     (R.route_order_plan, R.ROUTE_ORDER_PLAN_SQL),
+    (R.suggestion_changes, R.SUGGESTION_CHANGES_SQL),
+    (R.sales_drift, R.SALES_DRIFT_SQL),
 ]
 
 
