@@ -41,3 +41,17 @@ def test_large_pairs_are_sliced(spark, odd_dir, slice_rows):
     order = sliced.where(F.col("cliente_id") == busiest).orderBy(features.POSITION).select("fecha_venta").collect()
     assert order == sorted(order)
     assert sliced.where(F.col("cliente_id") == busiest).select(F.shiftright(features.POSITION, 40)).distinct().count() > 3
+
+
+def plan_lines(df, start):
+    """The steps of the optimised plan of ``df`` that begin with ``start``."""
+    steps = (line.lstrip(" :+-") for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    return [step for step in steps if step.startswith(start)]
+
+
+def test_totals_meet_lines_by_pair(spark, small_dir):
+    """No task gets all lines of one customer when its totals are added."""
+    data = SalesData(spark, small_dir)
+    joins = plan_lines(data.derived, "Join LeftOuter")
+    assert joins and all("producto_id" in join for join in joins)
+    assert not [w for w in plan_lines(data.totals, "Window") if "nombre_producto" in w]
