@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from restock.operators import features
+from restock.operators import features, profile
 from restock.plans import history as H
 from restock.plans.context import SalesData
 from tests.compare import assert_same_rows
@@ -49,6 +49,12 @@ def plan_lines(df, start):
     return [step for step in steps if step.startswith(start)]
 
 
+def test_profile_sorts_lines_by_time_alone(spark, small_dir):
+    """The wide text columns of a line take no part in the windows behind a profile."""
+    windows = plan_lines(profile.customer_profile(SalesData(spark, small_dir).lines), "Window")
+    assert windows and not [w for w in windows if "nombre_producto" in w]
+
+
 def test_totals_meet_lines_by_pair(spark, small_dir):
     """No task gets all lines of one customer when its totals are added."""
     data = SalesData(spark, small_dir)
