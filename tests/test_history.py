@@ -61,3 +61,10 @@ def test_totals_meet_lines_by_pair(spark, small_dir):
     joins = plan_lines(data.derived, "Join LeftOuter")
     assert joins and all("producto_id" in join for join in joins)
     assert not [w for w in plan_lines(data.totals, "Window") if "nombre_producto" in w]
+
+
+def test_segments_meet_lines_by_pair(spark, small_dir):
+    data = SalesData(spark, small_dir)
+    segments = data.clean.select("cliente_id").distinct().withColumn("segmento", F.lit(1))
+    joins = plan_lines(profile.history_with_segment(data.derived, segments), "Join LeftOuter")
+    assert joins and all("producto_id" in join for join in joins)
