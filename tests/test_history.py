@@ -68,3 +68,10 @@ def test_segments_meet_lines_by_pair(spark, small_dir):
     segments = data.clean.select("cliente_id").distinct().withColumn("segmento", F.lit(1))
     joins = plan_lines(profile.history_with_segment(data.derived, segments), "Join LeftOuter")
     assert joins and all("producto_id" in join for join in joins)
+
+
+def test_lines_of_customers_are_found_by_pair(spark):
+    history = spark.createDataFrame([(1, "A", 1.0), (2, "A", 2.0), (3, "B", 3.0), (3, "B", 3.0), (3, "C", 4.0)], "cliente_id long, producto_id string, cantidad_vendida double")
+    found = features.lines_of(history, spark.createDataFrame([(1,), (3,)], "cliente_id long"))
+    assert sorted(r["cantidad_vendida"] for r in found.collect()) == [1.0, 3.0, 3.0, 4.0]
+    assert "producto_id" in plan_lines(found, "Join LeftSemi")[0]
