@@ -53,6 +53,14 @@ def test_far_cells_are_skipped(spark):
     assert searched < 0.2 * vectors.count() * (cells.sizes > 0).sum()
 
 
+def test_found_neighbours_are_not_searched_again(spark):
+    """Plans that read the neighbours more than once start from the stored ones."""
+    found = nb.nearest_pairs(spark, _made_up_vectors(spark, 6, 20, 0.1), 4, block_rows=50)
+    assert found.count() == 480
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "InPandas" not in plan and "Window" not in plan
+
+
 def test_approximate_search_recall_and_row_counts(spark, sf01_dir):
     vectors = SalesData(spark, sf01_dir).vectors(None).cache()
     k = 5
