@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from restock.operators import segments as seg
@@ -62,3 +65,17 @@ def test_one_pass_rates_all_labelings(spark):
         alone = seg.silhouette(spark, points.withColumnRenamed(label, "segmento")).first()
         assert found[label] == pytest.approx((alone["k"], alone["silhouette"]))
     assert [found[label][0] for label in "ab"] == [2, 3]
+
+
+def test_a_tile_holds_few_distances_and_returns_one_row_per_customer():
+    rng = np.random.default_rng(3)
+    points = pd.DataFrame({"cliente_id": range(3000), "a": rng.integers(0, 3, 3000), **{c: rng.normal(size=3000) for c in PROFILE_NUMERIC}})
+    tracemalloc.start()
+    sums = seg._distance_sums(["a"], [("a", 0), ("a", 1), ("a", 2)], ["x", "y", "z"])(points, points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sums) == 3000
+    assert peak < 3000 * 3000 * 8 / 4
+    x = points[PROFILE_NUMERIC].to_numpy()
+    own = np.sqrt(((x - x[7]) ** 2).sum(axis=1))
+    assert sums.loc[7, ["x", "y", "z"]].tolist() == pytest.approx([own[points["a"] == s].sum() for s in range(3)])
