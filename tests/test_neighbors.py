@@ -53,6 +53,13 @@ def test_far_cells_are_skipped(spark):
     assert searched < 0.2 * vectors.count() * (cells.sizes > 0).sum()
 
 
+def test_customers_are_sent_to_cells_a_few_at_a_time():
+    frame = pd.DataFrame({"cliente_id": range(1300)})
+    few = list(nb._few(iter([frame, frame[:0]])))
+    assert max(map(len, few)) <= nb.ROUTED_ROWS
+    assert pd.concat(few).equals(frame)
+
+
 def test_found_neighbours_are_not_searched_again(spark):
     """Plans that read the neighbours more than once start from the stored ones."""
     found = nb.nearest_pairs(spark, _made_up_vectors(spark, 6, 20, 0.1), 4, block_rows=50)
