@@ -33,6 +33,20 @@ def test_replaced_batch_holds_exactly_the_new_rows(spark):
     assert _stored(spark, store) == [(1, "A"), (1, "B")]
 
 
+def test_new_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    store = new_work_dir(spark, "test-results")
+    rows = _suggestions(spark, 1, "ABC")
+    results.append_results(spark, rows.mapInPandas(counted, rows.schema), store)
+    assert computed.value == 3
+
+
 def test_a_stop_before_the_switch_leaves_the_old_rows(spark, monkeypatch):
     store = new_work_dir(spark, "test-results")
     results.append_results(spark, _suggestions(spark, 1, "AB"), store)
