@@ -45,6 +45,8 @@ def test_new_rows_are_computed_once(spark):
     rows = _suggestions(spark, 1, "ABC")
     results.append_results(spark, rows.mapInPandas(counted, rows.schema), store)
     assert computed.value == 3
+    results.replace_batch(spark, rows.mapInPandas(counted, rows.schema), store, 1)
+    assert computed.value == 6
 
 
 def test_a_stop_before_the_switch_leaves_the_old_rows(spark, monkeypatch):
